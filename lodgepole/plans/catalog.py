@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgepole.plans import reports
+from pyspark.sql import functions as F
+
+from lodgepole.operators import cleaning, enrichment, validation, warehouse
+from lodgepole.plans import audits, reports, rules
+from lodgepole.sources import tables
 from lodgepole.plans.inputs import RentalInputs
 
 
@@ -63,6 +67,171 @@ def host_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.host_portfolio(w.dim_listing, w.dim_host, w.fact_availability)
 
 
+
+# Reproducible as-of date of the named queries that count days; the operators themselves
+# default to the run date.
+AS_OF = "2026-06-20"
+
+
+def _raw(spark, base_dir):
+    return RentalInputs(spark, base_dir).raw_listings
+
+
+def clean_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rules.price_rule(_raw(spark, base_dir))
+
+
+def filter_valid_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rules.valid_price_rows(_raw(spark, base_dir))
+
+
+def parse_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rules.date_rule(_raw(spark, base_dir))
+
+
+def normalize_room_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rules.room_type_rule(_raw(spark, base_dir))
+
+
+def fill_reviews_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rules.reviews_fill_rule(_raw(spark, base_dir))
+
+
+def flag_valid(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rules.validity_rule(_raw(spark, base_dir))
+
+
+def extract_bathrooms(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rules.bathrooms_rule(_raw(spark, base_dir))
+
+
+def parse_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rules.flag_rule(_raw(spark, base_dir))
+
+
+def parse_percent(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rules.percent_rule(_raw(spark, base_dir))
+
+
+def resolve_optional_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rules.neighbourhood_rule(RentalInputs(spark, base_dir).listings)
+
+
+def price_per_bedroom(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rules.price_per_bedroom_rule(RentalInputs(spark, base_dir).clean)
+
+
+def days_since_last_review(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    return rules.days_since_review_rule(RentalInputs(spark, base_dir).clean, as_of)
+
+
+def clean_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RentalInputs(spark, base_dir).clean
+
+
+def enrich_listings(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    return enrichment.enrich_listings(RentalInputs(spark, base_dir).clean, as_of)
+
+
+def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = RentalInputs(spark, base_dir)
+    return cleaning.cleaning_audit(w.listings, w.city_sources)
+
+
+def validate_required_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validation.validate_required_columns(RentalInputs(spark, base_dir).city_sources)
+
+
+def scan_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RentalInputs(spark, base_dir).listings
+
+
+def scan_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RentalInputs(spark, base_dir).calendar
+
+
+def scan_neighbourhoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RentalInputs(spark, base_dir).neighbourhoods
+
+
+def scan_cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = RentalInputs(spark, base_dir)
+    return tables.attach_city_config(w.raw_listings.select("source_file", "line_no", "id"), w.city_sources).select(
+        "source_file", "line_no", "id", F.col("_cfg_city").alias("city"), "run_order", "snapshot_date",
+        F.col("_cfg_layout").alias("layout"),
+    )
+
+
+def dim_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RentalInputs(spark, base_dir).dim_listing
+
+
+def dim_host(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RentalInputs(spark, base_dir).dim_host
+
+
+def dim_neighbourhood(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RentalInputs(spark, base_dir).dim_neighbourhood
+
+
+def fact_availability(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RentalInputs(spark, base_dir).fact_availability
+
+
+def conform_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """dim_listing of the first city in run order alone, conformed to the declared types."""
+    w = RentalInputs(spark, base_dir)
+    first = w.city_sources.orderBy("run_order").limit(1).select("city")
+    return warehouse.dim_listing(w.clean.join(first, "city", "left_semi"))
+
+
+def price_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.price_rejects(_raw(spark, base_dir))
+
+
+def orphan_calendar_nights(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = RentalInputs(spark, base_dir)
+    return audits.orphan_calendar_nights(w.calendar, w.clean, w.city_sources)
+
+
+def calendar_key_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.calendar_key_duplicates(RentalInputs(spark, base_dir).calendar)
+
+
+def cross_city_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.cross_city_key_conflicts(RentalInputs(spark, base_dir).clean_ordered)
+
+
+def neighbourhood_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = RentalInputs(spark, base_dir)
+    return audits.neighbourhood_coverage(w.clean, w.neighbourhoods, w.city_sources)
+
+
+def approx_superhost_listing_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = RentalInputs(spark, base_dir)
+    return reports.approx_superhost_listing_count(w.dim_listing, w.dim_host, w.fact_availability)
+
+
+def approx_distinct_listings_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = RentalInputs(spark, base_dir)
+    return audits.approx_distinct_listings_by_city(w.calendar, w.city_sources)
+
+
+def calendar_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = RentalInputs(spark, base_dir)
+    return audits.calendar_quality_audit(w.calendar, w.city_sources)
+
+
+def host_attribute_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.host_attribute_conflicts(RentalInputs(spark, base_dir).clean)
+
+
+def price_per_bedroom_by_neighbourhood(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    return reports.price_per_bedroom_by_neighbourhood(
+        enrichment.enrich_listings(RentalInputs(spark, base_dir).clean, as_of)
+    )
+
+
 QUERIES = {
     "avg_price_by_neighbourhood": avg_price_by_neighbourhood,
     "superhost_price_comparison": superhost_price_comparison,
@@ -75,6 +244,41 @@ QUERIES = {
     "occupancy_rate_by_neighbourhood": occupancy_rate_by_neighbourhood,
     "superhost_occupancy_rate": superhost_occupancy_rate,
     "host_portfolio": host_portfolio,
+    "clean_price": clean_price,
+    "filter_valid_price": filter_valid_price,
+    "parse_dates": parse_dates,
+    "normalize_room_type": normalize_room_type,
+    "fill_reviews_per_month": fill_reviews_per_month,
+    "flag_valid": flag_valid,
+    "extract_bathrooms": extract_bathrooms,
+    "parse_flags": parse_flags,
+    "parse_percent": parse_percent,
+    "resolve_optional_columns": resolve_optional_columns,
+    "price_per_bedroom": price_per_bedroom,
+    "days_since_last_review": days_since_last_review,
+    "clean_listings": clean_listings,
+    "enrich_listings": enrich_listings,
+    "cleaning_audit": cleaning_audit,
+    "validate_required_columns": validate_required_columns,
+    "scan_listings": scan_listings,
+    "scan_calendar": scan_calendar,
+    "scan_neighbourhoods": scan_neighbourhoods,
+    "scan_cities": scan_cities,
+    "dim_listing": dim_listing,
+    "dim_host": dim_host,
+    "dim_neighbourhood": dim_neighbourhood,
+    "fact_availability": fact_availability,
+    "conform_schema": conform_schema,
+    "price_rejects": price_rejects,
+    "orphan_calendar_nights": orphan_calendar_nights,
+    "calendar_key_duplicates": calendar_key_duplicates,
+    "cross_city_key_conflicts": cross_city_key_conflicts,
+    "neighbourhood_coverage": neighbourhood_coverage,
+    "approx_superhost_listing_count": approx_superhost_listing_count,
+    "approx_distinct_listings_by_city": approx_distinct_listings_by_city,
+    "calendar_quality_audit": calendar_quality_audit,
+    "host_attribute_conflicts": host_attribute_conflicts,
+    "price_per_bedroom_by_neighbourhood": price_per_bedroom_by_neighbourhood,
 }
 
 REFERENCE_SQL = {
@@ -89,4 +293,37 @@ REFERENCE_SQL = {
     "occupancy_rate_by_neighbourhood": reports.OCCUPANCY_RATE_BY_NEIGHBOURHOOD_SQL,
     "superhost_occupancy_rate": reports.SUPERHOST_OCCUPANCY_RATE_SQL,
     "host_portfolio": reports.HOST_PORTFOLIO_SQL,
+    "clean_price": rules.CLEAN_PRICE_SQL,
+    "filter_valid_price": rules.FILTER_VALID_PRICE_SQL,
+    "parse_dates": rules.PARSE_DATES_SQL,
+    "normalize_room_type": rules.NORMALIZE_ROOM_TYPE_SQL,
+    "fill_reviews_per_month": rules.FILL_REVIEWS_PER_MONTH_SQL,
+    "flag_valid": rules.FLAG_VALID_SQL,
+    "extract_bathrooms": rules.EXTRACT_BATHROOMS_SQL,
+    "parse_flags": rules.PARSE_FLAGS_SQL,
+    "parse_percent": rules.PARSE_PERCENT_SQL,
+    "resolve_optional_columns": rules.RESOLVE_OPTIONAL_COLUMNS_SQL,
+    "price_per_bedroom": rules.PRICE_PER_BEDROOM_SQL,
+    "days_since_last_review": rules.DAYS_SINCE_LAST_REVIEW_SQL,
+    "orphan_calendar_nights": audits.ORPHAN_CALENDAR_NIGHTS_SQL,
+    "calendar_key_duplicates": audits.CALENDAR_KEY_DUPLICATES_SQL,
+    "cross_city_key_conflicts": audits.CROSS_CITY_KEY_CONFLICTS_SQL,
+    "neighbourhood_coverage": audits.NEIGHBOURHOOD_COVERAGE_SQL,
+    "calendar_quality_audit": audits.CALENDAR_QUALITY_AUDIT_SQL,
+    "host_attribute_conflicts": audits.HOST_ATTRIBUTE_CONFLICTS_SQL,
+    "clean_listings": rules.CLEAN_LISTINGS_SQL,
+    "enrich_listings": rules.ENRICH_LISTINGS_SQL,
+    "cleaning_audit": rules.CLEANING_AUDIT_SQL,
+    "price_rejects": rules.PRICE_REJECTS_SQL,
+    "validate_required_columns": rules.VALIDATE_REQUIRED_COLUMNS_SQL,
+    "scan_listings": rules.SCAN_LISTINGS_SQL,
+    "scan_calendar": rules.SCAN_CALENDAR_SQL,
+    "scan_neighbourhoods": rules.SCAN_NEIGHBOURHOODS_SQL,
+    "scan_cities": rules.SCAN_CITIES_SQL,
+    "dim_listing": rules.DIM_LISTING_SQL,
+    "dim_host": rules.DIM_HOST_SQL,
+    "dim_neighbourhood": rules.DIM_NEIGHBOURHOOD_SQL,
+    "fact_availability": rules.FACT_AVAILABILITY_SQL,
+    "conform_schema": rules.CONFORM_SCHEMA_SQL,
+    "price_per_bedroom_by_neighbourhood": rules.PRICE_PER_BEDROOM_BY_NEIGHBOURHOOD_SQL,
 }

@@ -101,8 +101,23 @@ def layout_has(layout: int, column: str) -> bool:
     return column in layout_columns(layout)
 
 
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "string": T.StringType(),
+    "date": T.DateType(),
+    "boolean": T.BooleanType(),
+}
+
+
 def _struct(fields) -> T.StructType:
-    return T.StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in fields))
+    """A nullable StructType from (name, type name) pairs; needs no running Spark."""
+    return T.StructType([T.StructField(n, _TYPES[t], True) for n, t in fields])
+
+
+def _ddl(ddl: str) -> T.StructType:
+    return _struct([tuple(part.strip().split(" ", 1)) for part in ddl.split(",")])
 
 
 RAW_LISTINGS_SCHEMA = _struct(RAW_LISTING_FIELDS + LANDING_FIELDS)
@@ -122,28 +137,28 @@ ENRICHED_LISTING_FIELDS = CLEAN_LISTING_FIELDS + (
 ENRICHED_LISTINGS_SCHEMA = _struct(ENRICHED_LISTING_FIELDS)
 ENRICHED_LISTING_COLUMNS: tuple[str, ...] = tuple(n for n, _ in ENRICHED_LISTING_FIELDS)
 
-RAW_CALENDAR_SCHEMA = T.StructType.fromDDL(
+RAW_CALENDAR_SCHEMA = _ddl(
     "listing_id bigint, date string, available string, price string, adjusted_price string, "
     "minimum_nights bigint, maximum_nights bigint, city string, source_file string"
 )
-RAW_NEIGHBOURHOODS_SCHEMA = T.StructType.fromDDL(
+RAW_NEIGHBOURHOODS_SCHEMA = _ddl(
     "neighbourhood_group string, neighbourhood string, city string"
 )
-CITY_SOURCES_SCHEMA = T.StructType.fromDDL(
+CITY_SOURCES_SCHEMA = _ddl(
     "city string, run_order int, snapshot_date date, layout int, listings_file string, "
     "calendar_file string, neighbourhoods_file string, reviews_file string"
 )
 
 # Warehouse tables, with their load keys.
-DIM_LISTING_SCHEMA = T.StructType.fromDDL(
+DIM_LISTING_SCHEMA = _ddl(
     "id bigint, name string, room_type string, property_type string, bedrooms double, "
     "bathrooms double, neighbourhood string, host_id bigint, city string"
 )
-DIM_HOST_SCHEMA = T.StructType.fromDDL(
+DIM_HOST_SCHEMA = _ddl(
     "host_id bigint, host_name string, host_since date, is_superhost boolean, host_response_rate double"
 )
-DIM_NEIGHBOURHOOD_SCHEMA = T.StructType.fromDDL("neighbourhood string, city string")
-FACT_AVAILABILITY_SCHEMA = T.StructType.fromDDL(
+DIM_NEIGHBOURHOOD_SCHEMA = _ddl("neighbourhood string, city string")
+FACT_AVAILABILITY_SCHEMA = _ddl(
     "listing_id bigint, date date, available boolean, price double"
 )
 
