@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgepole.operators import cleaning, enrichment, validation, warehouse
-from lodgepole.plans import audits, reports, rules
-from lodgepole.sources import tables
+from lodgepole.plans import audits, profiles, reports, rules
+from lodgepole.sources import profile_json, tables, workspace
 from lodgepole.plans.inputs import RentalInputs
 
 
@@ -232,6 +232,65 @@ def price_per_bedroom_by_neighbourhood(spark: SparkSession, base_dir: str, as_of
     )
 
 
+def profile_column_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = RentalInputs(spark, base_dir)
+    return profiles.city_kinds(w.listings, w.city_sources)
+
+
+def profile_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = RentalInputs(spark, base_dir)
+    return profiles.city_shape(w.listings, w.city_sources)
+
+
+def profile_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = RentalInputs(spark, base_dir)
+    return profiles.city_duplicates(w.listings, w.city_sources)
+
+
+def profile_null_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = RentalInputs(spark, base_dir)
+    return profiles.city_null_rates(w.listings, w.city_sources)
+
+
+def profile_numeric_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = RentalInputs(spark, base_dir)
+    return profiles.city_numeric_stats(w.listings, w.city_sources)
+
+
+def profile_string_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = RentalInputs(spark, base_dir)
+    return profiles.city_string_samples(w.listings, w.city_sources)
+
+
+def profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = RentalInputs(spark, base_dir)
+    return profiles.report_columns(profiles.all_raw_profile(w.listings, w.city_sources))
+
+
+def profile_raw_cities(spark: SparkSession, base_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Profile each city's raw listings, write one JSON report per city, return the profile."""
+    w = RentalInputs(spark, base_dir)
+    p = profiles.raw_city_profile(w.listings, w.city_sources).persist()
+    profile_json.write_profile_reports(p, report_dir or workspace.new_run_dir(spark, "raw_profiles"))
+    return profiles.report_columns(p)
+
+
+def profile_clean_cities(spark: SparkSession, base_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Profile each city's cleaned listings, write one JSON report per city, return the profile."""
+    w = RentalInputs(spark, base_dir)
+    p = profiles.clean_city_profile(w.clean, w.city_sources).persist()
+    profile_json.write_profile_reports(p, report_dir or workspace.new_run_dir(spark, "clean_profiles"))
+    return profiles.report_columns(p)
+
+
+def sink_profile_json(spark: SparkSession, base_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Write each city's raw profile as one JSON document and read the documents back."""
+    w = RentalInputs(spark, base_dir)
+    path = report_dir or workspace.new_run_dir(spark, "raw_profiles")
+    profile_json.write_profile_reports(profiles.raw_city_profile(w.listings, w.city_sources), path)
+    return profile_json.read_profile_reports(spark, path)
+
+
 QUERIES = {
     "avg_price_by_neighbourhood": avg_price_by_neighbourhood,
     "superhost_price_comparison": superhost_price_comparison,
@@ -279,6 +338,16 @@ QUERIES = {
     "calendar_quality_audit": calendar_quality_audit,
     "host_attribute_conflicts": host_attribute_conflicts,
     "price_per_bedroom_by_neighbourhood": price_per_bedroom_by_neighbourhood,
+    "profile_column_kinds": profile_column_kinds,
+    "profile_shape": profile_shape,
+    "profile_duplicates": profile_duplicates,
+    "profile_null_rates": profile_null_rates,
+    "profile_numeric_stats": profile_numeric_stats,
+    "profile_string_samples": profile_string_samples,
+    "profile_report": profile_report,
+    "profile_raw_cities": profile_raw_cities,
+    "profile_clean_cities": profile_clean_cities,
+    "sink_profile_json": sink_profile_json,
 }
 
 REFERENCE_SQL = {
@@ -326,4 +395,10 @@ REFERENCE_SQL = {
     "fact_availability": rules.FACT_AVAILABILITY_SQL,
     "conform_schema": rules.CONFORM_SCHEMA_SQL,
     "price_per_bedroom_by_neighbourhood": rules.PRICE_PER_BEDROOM_BY_NEIGHBOURHOOD_SQL,
+    "profile_column_kinds": profiles.PROFILE_COLUMN_KINDS_SQL,
+    "profile_null_rates": profiles.PROFILE_NULL_RATES_SQL,
+    "profile_numeric_stats": profiles.PROFILE_NUMERIC_STATS_SQL,
+    "profile_string_samples": profiles.PROFILE_STRING_SAMPLES_SQL,
+    "profile_shape": profiles.PROFILE_SHAPE_SQL,
+    "profile_duplicates": profiles.PROFILE_DUPLICATES_SQL,
 }
