@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgepole.operators import cleaning, enrichment, validation, warehouse
-from lodgepole.plans import audits, profiles, reports, rules
+from lodgepole.operators.loading import Warehouse
+from lodgepole.plans import audits, pipeline, profiles, reports, rules
 from lodgepole.sources import profile_json, tables, workspace
+from lodgepole.streaming import calendar as calendar_stream
+from lodgepole.streaming import listings as listings_stream
 from lodgepole.plans.inputs import RentalInputs
 
 
@@ -291,6 +294,129 @@ def sink_profile_json(spark: SparkSession, base_dir: str, report_dir: str | None
     return profile_json.read_profile_reports(spark, path)
 
 
+def _warehouse(spark: SparkSession, name: str) -> Warehouse:
+    return Warehouse(spark, workspace.new_run_dir(spark, name))
+
+
+def _load_paths(spark: SparkSession, name: str) -> pipeline.LoadPaths:
+    base = workspace.new_run_dir(spark, name)
+    return pipeline.LoadPaths(warehouse=f"{base}/warehouse", enriched=f"{base}/enriched", reports=f"{base}/reports")
+
+
+# The stored part and the incoming part of the append demonstrations, by city run order.
+FIRST_HALF = (1, 2, 3, 4, 5, 6)
+SECOND_HALF = (7, 8, 9, 10, 11, 12)
+
+
+def star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build and replace the four warehouse tables from every city; rows written per table."""
+    return pipeline.star_schema(RentalInputs(spark, base_dir), _warehouse(spark, "star_schema"))
+
+
+def star_schema_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warehouse of the first six cities, then a keyed append of the other six as one batch."""
+    w = RentalInputs(spark, base_dir)
+    wh = _warehouse(spark, "star_schema_append")
+    pipeline.star_schema(w, wh, FIRST_HALF)
+    return pipeline.append_batch(w, wh, pipeline.city_batches(w, per_city=False, run_orders=SECOND_HALF))
+
+
+def load_replace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace a dim_listing that already holds rows by the batch of every city."""
+    w = RentalInputs(spark, base_dir)
+    wh = _warehouse(spark, "load_replace")
+    batch = pipeline.city_batches(w, per_city=False)["dim_listing"]
+    wh.append_all("dim_listing", batch)
+    wh.replace("dim_listing", batch)
+    return wh.table("dim_listing")
+
+
+def load_append_new_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact of the first six cities, then a keyed append of the other six; all rows after."""
+    w = RentalInputs(spark, base_dir)
+    wh = _warehouse(spark, "load_append_new_keys")
+    wh.replace("fact_availability", pipeline.city_batches(w, False, FIRST_HALF)["fact_availability"])
+    wh.append_new_keys("fact_availability", pipeline.city_batches(w, False, SECOND_HALF)["fact_availability"])
+    return wh.table("fact_availability")
+
+
+def load_append_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact of the first six cities, then every row of the other six appended; all rows after."""
+    w = RentalInputs(spark, base_dir)
+    wh = _warehouse(spark, "load_append_all")
+    wh.replace("fact_availability", pipeline.city_batches(w, False, FIRST_HALF)["fact_availability"])
+    wh.append_all("fact_availability", pipeline.city_batches(w, False, SECOND_HALF)["fact_availability"])
+    return wh.table("fact_availability")
+
+
+def multi_city_load(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    """Load every configured city in run order; per-city outcome and row counts."""
+    w = RentalInputs(spark, base_dir)
+    return pipeline.multi_city_load(w, _load_paths(spark, "multi_city_load"), run_id="run", as_of=as_of)
+
+
+def resume_multi_city_load(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    """A multi-city load stopped inside its second step, then restarted twice with the same run id."""
+    w = RentalInputs(spark, base_dir)
+    paths = _load_paths(spark, "resume_multi_city_load")
+    try:
+        pipeline.multi_city_load(w, paths, run_id="run", as_of=as_of, cities_per_step=4, stop_after=(2, "dim_host"))
+    except pipeline.LoadInterrupted:
+        pass
+    pipeline.multi_city_load(w, paths, run_id="run", as_of=as_of, cities_per_step=4)
+    return pipeline.multi_city_load(w, paths, run_id="run", as_of=as_of, cities_per_step=4)
+
+
+def reload_city_append(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    """After a full multi-city load, load the run-order-2 city again by keyed append."""
+    w = RentalInputs(spark, base_dir)
+    paths = _load_paths(spark, "reload_city_append")
+    pipeline.multi_city_load(w, paths, run_id="run", as_of=as_of)
+    return pipeline.reload_city(w, Warehouse(spark, paths.warehouse), 2)
+
+
+def clean_all_cities(spark: SparkSession, base_dir: str, stage_dir: str | None = None) -> DataFrame:
+    """Cleaning stage: staged cleaned listings per city, read back."""
+    w = RentalInputs(spark, base_dir)
+    return pipeline.clean_all_cities(w, stage_dir or workspace.new_run_dir(spark, "clean_stage"))
+
+
+def staged_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned listings written to per-city staging and read back with the declared types."""
+    return clean_all_cities(spark, base_dir)
+
+
+def enrich_all_cities(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    """Enrichment stage over the cleaning stage's output, written per city and read back."""
+    w = RentalInputs(spark, base_dir)
+    base = workspace.new_run_dir(spark, "stages")
+    pipeline.clean_all_cities(w, f"{base}/clean")
+    cities = [r["city"] for r in w.city_sources.select("city").collect()]
+    return pipeline.enrich_all_cities(spark, f"{base}/clean", f"{base}/enriched", cities, as_of)
+
+
+def stream_calendar_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The calendar table read as a stream into the fact table, then restarted from its
+    checkpoint (which finds nothing new); the committed fact rows."""
+    base = workspace.new_run_dir(spark, "stream_calendar")
+    source = tables.table_glob(base_dir, tables.CALENDAR_TABLE)
+    for _ in range(2):
+        calendar_stream.stream_calendar_load(spark, source, f"{base}/fact", f"{base}/checkpoint")
+    return calendar_stream.read_fact(spark, f"{base}/fact")
+
+
+def stream_listings_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The listings table read as a stream, cleaned and quarantined, then restarted from its
+    checkpoint; the committed clean rows."""
+    base = workspace.new_run_dir(spark, "stream_listings")
+    source = tables.table_glob(base_dir, tables.LISTINGS_TABLE)
+    for _ in range(2):
+        listings_stream.stream_listings_clean(
+            spark, source, f"{base}/clean", f"{base}/rejects", f"{base}/checkpoint"
+        )
+    return listings_stream.read_clean(spark, f"{base}/clean")
+
+
 QUERIES = {
     "avg_price_by_neighbourhood": avg_price_by_neighbourhood,
     "superhost_price_comparison": superhost_price_comparison,
@@ -348,6 +474,19 @@ QUERIES = {
     "profile_raw_cities": profile_raw_cities,
     "profile_clean_cities": profile_clean_cities,
     "sink_profile_json": sink_profile_json,
+    "star_schema": star_schema,
+    "star_schema_append": star_schema_append,
+    "load_replace": load_replace,
+    "load_append_new_keys": load_append_new_keys,
+    "load_append_all": load_append_all,
+    "multi_city_load": multi_city_load,
+    "resume_multi_city_load": resume_multi_city_load,
+    "reload_city_append": reload_city_append,
+    "clean_all_cities": clean_all_cities,
+    "staged_roundtrip": staged_roundtrip,
+    "enrich_all_cities": enrich_all_cities,
+    "stream_calendar_load": stream_calendar_load,
+    "stream_listings_clean": stream_listings_clean,
 }
 
 REFERENCE_SQL = {
@@ -395,6 +534,12 @@ REFERENCE_SQL = {
     "fact_availability": rules.FACT_AVAILABILITY_SQL,
     "conform_schema": rules.CONFORM_SCHEMA_SQL,
     "price_per_bedroom_by_neighbourhood": rules.PRICE_PER_BEDROOM_BY_NEIGHBOURHOOD_SQL,
+    "stream_calendar_load": rules.FACT_AVAILABILITY_SQL,
+    "stream_listings_clean": rules.CLEAN_LISTINGS_SQL,
+    "clean_all_cities": rules.CLEAN_LISTINGS_SQL,
+    "staged_roundtrip": rules.CLEAN_LISTINGS_SQL,
+    "enrich_all_cities": rules.ENRICH_LISTINGS_SQL,
+    "load_replace": rules.DIM_LISTING_SQL,
     "profile_column_kinds": profiles.PROFILE_COLUMN_KINDS_SQL,
     "profile_null_rates": profiles.PROFILE_NULL_RATES_SQL,
     "profile_numeric_stats": profiles.PROFILE_NUMERIC_STATS_SQL,

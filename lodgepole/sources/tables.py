@@ -30,6 +30,15 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(base_dir: str, name: str) -> str:
+    """A glob matching exactly a landed table's file or folder.
+
+    Streaming file sources watch a folder or a glob; a glob (the ``[.]`` matches the dot) lets
+    a stream read one landed table whether it is a single file or a folder of part files.
+    """
+    return f"{base_dir.rstrip('/')}/{name}[.]parquet"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one landed table as stored."""
     return spark.read.parquet(table_path(base_dir, name))
