@@ -540,6 +540,12 @@ REFERENCE_SQL = {
     "staged_roundtrip": rules.CLEAN_LISTINGS_SQL,
     "enrich_all_cities": rules.ENRICH_LISTINGS_SQL,
     "load_replace": rules.DIM_LISTING_SQL,
+    "load_append_all": rules.FACT_AVAILABILITY_SQL,
+    "load_append_new_keys": pipeline.LOAD_APPEND_NEW_KEYS_SQL,
+    "star_schema": pipeline.STAR_SCHEMA_SQL,
+    "multi_city_load": pipeline.MULTI_CITY_LOAD_SQL,
+    "resume_multi_city_load": pipeline.MULTI_CITY_LOAD_SQL,
+    "reload_city_append": pipeline.RELOAD_CITY_APPEND_SQL,
     "profile_column_kinds": profiles.PROFILE_COLUMN_KINDS_SQL,
     "profile_null_rates": profiles.PROFILE_NULL_RATES_SQL,
     "profile_numeric_stats": profiles.PROFILE_NUMERIC_STATS_SQL,

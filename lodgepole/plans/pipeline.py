@@ -22,7 +22,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -198,13 +197,13 @@ class LoadPaths:
         return f"{self.warehouse.rstrip('/')}/_load_ledger"
 
 
+def ensure_ledger(spark: SparkSession, paths: LoadPaths) -> None:
+    """Create the ledger folder if it is missing (an empty append leaves an existing one as is)."""
+    spark.createDataFrame([], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(paths.ledger)
+
+
 def read_ledger(spark: SparkSession, paths: LoadPaths, run_id: str) -> DataFrame:
-    try:
-        df = spark.read.schema(LEDGER_SCHEMA).parquet(paths.ledger)
-        df.limit(0).collect()
-    except AnalysisException:
-        df = spark.createDataFrame([], LEDGER_SCHEMA)
-    return df.where(F.col("run_id") == run_id)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(paths.ledger).where(F.col("run_id") == run_id)
 
 
 def multi_city_load(
@@ -226,6 +225,7 @@ def multi_city_load(
     spark = w.spark
     validation.require_valid_layouts(w.city_sources)
     wh = Warehouse(spark, paths.warehouse)
+    ensure_ledger(spark, paths)
     config = [(r["city"], r["run_order"]) for r in w.city_sources.select("city", "run_order").orderBy("run_order").collect()]
     done = {r["city"] for r in read_ledger(spark, paths, run_id).select("city").collect()}
     pending = [(c, o) for c, o in config if c not in done]
@@ -306,3 +306,64 @@ def reload_city(w: RentalInputs, wh: Warehouse, run_order: int) -> DataFrame:
     batches = city_batches(w, per_city=True, run_orders=[run_order])
     rows = [(name, wh.append_new_keys(name, batches[name])) for name in WAREHOUSE_TABLES]
     return w.spark.createDataFrame(rows, "table_name string, rows_added bigint")
+
+
+# Reference SQL (DuckDB) of the load jobs, over views named after the landed tables. The
+# multi-city gains are written as "no earlier city has the key", the city-by-city rule itself.
+def _load_sql():
+    from lodgepole.functions import sql_rules as R
+    from lodgepole.operators.warehouse import STAR_SCHEMA_CTES_SQL
+
+    w = f"WITH {STAR_SCHEMA_CTES_SQL}"
+    city_tables = f"""{w},
+ordered AS (SELECT l.*, s.run_order FROM clean_listings l JOIN city_sources s USING (city)),
+listing_b AS (SELECT d.id, d.city, s.run_order FROM dim_listing d JOIN city_sources s USING (city)),
+host_b AS (SELECT host_id, city, run_order FROM (
+   SELECT host_id, city, run_order, row_number() OVER (PARTITION BY host_id, city ORDER BY line_no, source_file) AS rn
+   FROM ordered) WHERE rn = 1),
+nb_b AS (SELECT d.neighbourhood, d.city, s.run_order FROM dim_neighbourhood d JOIN city_sources s USING (city)),
+fact_b AS (SELECT c.listing_id, {R.date('c.date')} AS date, c.city, s.run_order
+           FROM scanned_calendar c JOIN city_sources s USING (city)),
+gains AS (
+  SELECT city, 'listing' AS t FROM listing_b b WHERE b.id IS NULL OR NOT EXISTS (
+    SELECT 1 FROM listing_b e WHERE e.id = b.id AND e.run_order < b.run_order)
+  UNION ALL SELECT city, 'host' FROM host_b b WHERE b.host_id IS NULL OR NOT EXISTS (
+    SELECT 1 FROM host_b e WHERE e.host_id = b.host_id AND e.run_order < b.run_order)
+  UNION ALL SELECT city, 'nb' FROM nb_b b WHERE b.neighbourhood IS NULL OR NOT EXISTS (
+    SELECT 1 FROM nb_b e WHERE e.neighbourhood = b.neighbourhood AND e.city = b.city AND e.run_order < b.run_order)
+  UNION ALL SELECT city, 'night' FROM fact_b b WHERE b.listing_id IS NULL OR b.date IS NULL OR NOT EXISTS (
+    SELECT 1 FROM fact_b e WHERE e.listing_id = b.listing_id AND e.date = b.date AND e.run_order < b.run_order)),
+raw AS (SELECT city, count(*) AS raw_rows FROM scanned_listings GROUP BY city),
+cl AS (SELECT city, count(*) AS clean_rows, count(*) FILTER (WHERE is_valid) AS valid_rows FROM clean_listings GROUP BY city)"""
+    multi = f"""{city_tables}
+SELECT s.city, s.run_order, coalesce(raw.raw_rows, 0) AS raw_rows, coalesce(cl.clean_rows, 0) AS clean_rows,
+  coalesce(cl.valid_rows, 0) AS valid_rows,
+  (SELECT count(*) FROM gains g WHERE g.city = s.city AND g.t = 'listing') AS listing_rows,
+  (SELECT count(*) FROM gains g WHERE g.city = s.city AND g.t = 'host') AS host_rows,
+  (SELECT count(*) FROM gains g WHERE g.city = s.city AND g.t = 'nb') AS neighbourhood_rows,
+  (SELECT count(*) FROM gains g WHERE g.city = s.city AND g.t = 'night') AS night_rows
+FROM city_sources s LEFT JOIN raw USING (city) LEFT JOIN cl USING (city)"""
+    second = f"""{city_tables}
+SELECT 'dim_listing' AS table_name, 0 AS rows_added
+UNION ALL SELECT 'dim_host', 0
+UNION ALL SELECT 'dim_neighbourhood', count(*) FROM nb_b WHERE run_order = 2 AND neighbourhood IS NULL
+UNION ALL SELECT 'fact_availability', count(*) FROM fact_b WHERE run_order = 2 AND (date IS NULL OR listing_id IS NULL)"""
+    counts = f"""{w}
+SELECT 'dim_listing' AS table_name, (SELECT count(*) FROM dim_listing) AS row_count
+UNION ALL SELECT 'dim_host', (SELECT count(*) FROM dim_host)
+UNION ALL SELECT 'dim_neighbourhood', (SELECT count(*) FROM dim_neighbourhood)
+UNION ALL SELECT 'fact_availability', (SELECT count(*) FROM fact_availability)"""
+    keyed = f"""{w},
+typed AS (SELECT f.*, s.run_order FROM (
+  SELECT listing_id, {R.date('date')} AS date, {R.flag('available')} AS available, {R.price('price')} AS price, city
+  FROM scanned_calendar) f JOIN city_sources s USING (city)),
+stored AS (SELECT * FROM typed WHERE run_order <= 6),
+incoming AS (SELECT * FROM typed WHERE run_order >= 7)
+SELECT listing_id, date, available, price FROM stored
+UNION ALL
+SELECT listing_id, date, available, price FROM incoming i
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.listing_id = i.listing_id AND s.date = i.date)"""
+    return multi, second, counts, keyed
+
+
+MULTI_CITY_LOAD_SQL, RELOAD_CITY_APPEND_SQL, STAR_SCHEMA_SQL, LOAD_APPEND_NEW_KEYS_SQL = _load_sql()
