@@ -20,14 +20,6 @@ NULL_TOKENS: tuple[str, ...] = (
     "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# ASCII white space allowed around a plain number.
-_WS = r"[ \t\n\r\f\x0B]"
-# A plain decimal number: optional sign, digits with at most one point (or a point followed by
-# digits), optional exponent. \A and \z anchor at the very ends of the text.
-PLAIN_NUMBER_PATTERN = rf"\A{_WS}*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{_WS}*\z"
-_TRIM_WS_PATTERN = rf"\A{_WS}+|{_WS}+\z"
-# Exactly yyyy-MM-dd.
-ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # White space of any kind, as Python's str.strip() removes it.
 _ANY_WS = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _STRIP_ANY_WS_PATTERN = rf"\A{_ANY_WS}+|{_ANY_WS}+\z"
@@ -55,19 +47,34 @@ def null_if_token(c: Column | str) -> Column:
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 
+# Text made only of the characters a plain number may contain: digits, point, exponent letters,
+# signs, and ASCII white space. On prose the match fails at the first letter, so long text
+# columns cost next to nothing.
+_NUMBER_CHARS_PATTERN = r"\A[0-9.eE+\- \t\n\r\f\x0B]*\z"
+
+
+def _only_number_chars(c: Column) -> Column:
+    return c.rlike(_NUMBER_CHARS_PATTERN)
+
+
 def parse_number(c: Column | str) -> Column:
-    """Text to double when it is a plain decimal number, else null. Never NaN or infinite."""
+    """Text to double when it is a plain decimal number, else null. Never NaN or infinite.
+
+    Spark's double cast accepts exactly the plain-number grammar (surrounding white space
+    included) plus special words (NaN, Infinity), hexadecimal and type-suffixed forms, all of
+    which contain some other letter. So a text made only of number characters that casts is a
+    plain number. The cast runs only for such text, so other text never pays for a failed
+    parse. Values beyond the double range (``1e999``) cast to infinity and are dropped.
+    """
     c = _col(c)
-    stripped = F.regexp_replace(c, _TRIM_WS_PATTERN, "")
-    value = stripped.try_cast("double")
-    return F.when(
-        c.rlike(PLAIN_NUMBER_PATTERN) & (F.abs(value) <= F.lit(_DOUBLE_MAX)), value
-    )
+    candidate = F.when(_only_number_chars(c), c.try_cast("double"))
+    return F.when(F.abs(candidate) <= F.lit(_DOUBLE_MAX), candidate)
 
 
 def is_plain_number(c: Column | str) -> Column:
-    """True when the text passes the plain-number test (null for null text)."""
-    return _col(c).rlike(PLAIN_NUMBER_PATTERN)
+    """True when the text is a plain decimal number (whatever its size), null for null text."""
+    c = _col(c)
+    return F.when(c.isNotNull(), F.coalesce(F.when(_only_number_chars(c), c.try_cast("double").isNotNull()), F.lit(False)))
 
 
 def parse_price(c: Column | str) -> Column:
@@ -81,10 +88,21 @@ def parse_percent(c: Column | str) -> Column:
 
 
 def parse_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
-    """Text of exactly ``yyyy-MM-dd`` naming a real date to a date, else null."""
+    """Text of exactly ``yyyy-MM-dd`` naming a real date to a date, else null.
+
+    The default format is checked by shape (ten characters, digits with dashes at positions 5
+    and 8) and then cast, which rejects impossible dates such as 2025-02-30; other formats go
+    through ``try_to_date``.
+    """
     c = _col(c)
     if fmt == "yyyy-MM-dd":
-        return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, fmt))
+        shaped = (
+            (F.length(c) == 10)
+            & (F.translate(c, "0123456789", "") == F.lit("--"))
+            & (F.substring(c, 5, 1) == F.lit("-"))
+            & (F.substring(c, 8, 1) == F.lit("-"))
+        )
+        return F.when(shaped, c.try_cast("date"))
     return F.try_to_date(c, fmt)
 
 

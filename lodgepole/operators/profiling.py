@@ -56,6 +56,13 @@ def column_stats(df: DataFrame, columns: Sequence[str], dataset: str = "dataset"
     """Per (dataset, column): rows, non-null count, plain-number count (text columns) and
     min/max/mean. One aggregation, then an unpivot; datasets without rows do not appear."""
     types = {f.name: _type_class(f.dataType) for f in df.schema.fields}
+    # Parse each text column once per row, before the aggregation uses it several times.
+    parsed = {
+        c: (parse_number(F.col(c)).alias(f"_num{i}"), is_plain_number(F.col(c)).alias(f"_pl{i}"))
+        for i, c in enumerate(columns)
+        if types[c] == "string"
+    }
+    df = df.select(dataset, *columns, *[x for pair in parsed.values() for x in pair])
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     structs = []
     for i, c in enumerate(columns):
@@ -67,10 +74,10 @@ def column_stats(df: DataFrame, columns: Sequence[str], dataset: str = "dataset"
             exact_mean = F.sum(col.cast("decimal(38,0)")).cast("double") / F.count(col)
             aggs += [F.min(col).alias(f"_mi{i}"), F.max(col).alias(f"_ma{i}"), exact_mean.alias(f"_av{i}")]
         elif kind in ("double", "string"):
-            value = col.cast("double") if kind == "double" else parse_number(col)
+            value = col.cast("double") if kind == "double" else F.col(f"_num{i}")
             aggs += [F.min(value).alias(f"_mi{i}"), F.max(value).alias(f"_ma{i}"), F.avg(value).alias(f"_av{i}")]
             if kind == "string":
-                aggs.append(F.count_if(is_plain_number(col)).alias(f"_pn{i}"))
+                aggs.append(F.count_if(F.col(f"_pl{i}")).alias(f"_pn{i}"))
         is_int = kind == "int"
         has_stats = kind in ("int", "double", "string")
         structs.append(
@@ -123,7 +130,9 @@ def string_samples(
     text_cols = [c for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
     if not text_cols:
         return df.sparkSession.createDataFrame([], "dataset string, column_name string, sample_rank int, value string")
-    pos = F.struct(*[F.col(c) for c in order])
+    # A single order column stays a plain value, which keeps the first-position aggregate a
+    # hash aggregate; several are compared as a struct.
+    pos = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
     long = (
         df.select(F.col(dataset).alias("dataset"), pos.alias("_pos"), *text_cols)
         .unpivot(["dataset", "_pos"], text_cols, "column_name", "value")

@@ -75,3 +75,43 @@ def test_null_tokens(spark):
 def test_rounding(spark, value, even, up):
     assert apply(spark, round2_half_even, [value], "double") == [even]
     assert apply(spark, round2_half_up, [value], "double") == [up]
+
+
+def _reference_number(s):
+    """The plain-number rule written directly with Python's regular expressions."""
+    import math
+    import re
+
+    if s is None or not re.fullmatch(r"[ \t\n\r\f\x0b]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r\f\x0b]*", s):
+        return None
+    v = float(s)
+    return v if math.isfinite(v) else None
+
+
+def test_parse_number_matches_grammar_on_generated_text(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from lodgepole.functions.parsing import parse_number
+
+    pieces = st.sampled_from(list("0123456789.eE+- \tdfxinaINFpt,$_") + ["\n", "\x0b", "e9", "e999"])
+    texts = st.lists(st.lists(pieces, max_size=8).map("".join), min_size=1, max_size=3000)
+    collected = []
+
+    @settings(max_examples=1, suppress_health_check=list(HealthCheck), deadline=None)
+    @given(texts)
+    def gather(batch):
+        collected.extend(batch)
+
+    gather()
+    values = collected + ["1.", ".5", "+.5", "-5e-3", " 7 ", "1e999", ".", "1.2.3", "NaN", "Infinity", "1d", "0x1p3", "1_0"]
+    got = apply(spark, parse_number, values)
+    want = [_reference_number(v) for v in values]
+    mismatches = [(v, g, w) for v, g, w in zip(values, got, want) if g != w]
+    assert mismatches == []
+
+
+def test_parse_date_matches_strict_iso(spark):
+    values = ["2024-02-29", "2023-02-29", "2025-13-01", "2025-00-10", "20250-1-01", "2025/01/01", "２０２５-01-01", "2025-01-5 "]
+    got = apply(spark, parse_date, values)
+    assert got == [dt.date(2024, 2, 29)] + [None] * 7
