@@ -67,8 +67,10 @@ def parse_number(c: Column | str) -> Column:
     parse. Values beyond the double range (``1e999``) cast to infinity and are dropped.
     """
     c = _col(c)
-    candidate = F.when(_only_number_chars(c), c.try_cast("double"))
-    return F.when(F.abs(candidate) <= F.lit(_DOUBLE_MAX), candidate)
+    value = c.try_cast("double")
+    # One flat condition: the cast sits behind the short-circuiting AND, so it runs only for
+    # text made of number characters.
+    return F.when(_only_number_chars(c) & (F.abs(value) <= F.lit(_DOUBLE_MAX)), value)
 
 
 def is_plain_number(c: Column | str) -> Column:
