@@ -111,11 +111,24 @@ def column_kinds(stats: DataFrame) -> Column:
 
 
 def duplicate_counts(df: DataFrame, columns: Sequence[str], dataset: str = "dataset") -> DataFrame:
-    """Per dataset: rows equal in every listed column to an earlier row (nulls equal)."""
-    groups = df.groupBy(dataset, *columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.groupBy(F.col(dataset).alias("dataset")).agg(
-        F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_count")
+    """Per dataset: rows equal in every listed column to an earlier row (nulls equal).
+
+    Exact, without shuffling whole rows: rows are first counted per 64-bit hash of the row
+    (map-side combined, so only (dataset, hash, count) pairs move). Only rows whose hash occurs
+    more than once can be duplicates; those alone are grouped by their full values, so a hash
+    collision between different rows cannot inflate the count.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in columns])
+    hashed = df.select(F.col(dataset).alias("dataset"), row_hash.alias("_h"), *columns)
+    repeated = (
+        hashed.groupBy("dataset", "_h")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("dataset", "_h")
     )
+    candidates = hashed.join(repeated, ["dataset", "_h"], "left_semi")
+    groups = candidates.groupBy("dataset", "_h", *columns).agg(F.count(F.lit(1)).alias("_n"))
+    return groups.groupBy("dataset").agg(F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_count"))
 
 
 def string_samples(

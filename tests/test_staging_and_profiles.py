@@ -76,3 +76,10 @@ def test_json_reports_keep_nulls(spark, small_dir, scratch):
     assert docs.count() == w.city_sources.count()
     text = "".join(open(os.path.join(root, f)).read() for root, _, files in os.walk(scratch) for f in files if f.endswith(".json"))
     assert "null" in text
+
+
+def test_hash_collisions_do_not_count_as_duplicates(spark):
+    # (1, null) and (null, 1) hash alike because the row hash skips nulls; they are not equal.
+    df = spark.createDataFrame([("d", 1, None), ("d", None, 1), ("d", 2, 2), ("d", 2, 2)], "dataset string, a int, b int")
+    got = {r["dataset"]: r["duplicate_count"] for r in profiling.duplicate_counts(df, ["a", "b"]).collect()}
+    assert got == {"d": 1}
