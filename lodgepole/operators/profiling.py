@@ -179,7 +179,8 @@ def profile(
     type_map = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(type_of[c]))])
     per_column = per_column.withColumn("type_class", F.coalesce("type_class", F.element_at(type_map, F.col("column_name"))))
     shape = dataset_columns.groupBy("dataset").agg(F.count(F.lit(1)).alias("column_count"))
-    rows = df.groupBy(F.col(dataset).alias("dataset")).agg(F.count(F.lit(1)).alias("row_count"))
+    # Row counts come with the statistics (one value per dataset, repeated per column).
+    rows = stats.groupBy("dataset").agg(F.max("_rows").alias("row_count"))
     dups = duplicate_counts(df, columns, dataset)
     samples = (
         string_samples(df, columns, order, dataset, k)

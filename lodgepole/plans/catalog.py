@@ -540,6 +540,9 @@ REFERENCE_SQL = {
     "staged_roundtrip": rules.CLEAN_LISTINGS_SQL,
     "enrich_all_cities": rules.ENRICH_LISTINGS_SQL,
     "load_replace": rules.DIM_LISTING_SQL,
+    "profile_raw_cities": profiles.PROFILE_RAW_CITIES_SQL,
+    "profile_report": profiles.PROFILE_REPORT_SQL,
+    "profile_clean_cities": profiles.PROFILE_CLEAN_CITIES_SQL,
     "load_append_all": rules.FACT_AVAILABILITY_SQL,
     "load_append_new_keys": pipeline.LOAD_APPEND_NEW_KEYS_SQL,
     "star_schema": pipeline.STAR_SCHEMA_SQL,

@@ -64,8 +64,11 @@ def clean_city_profile(clean: DataFrame, city_sources: DataFrame) -> DataFrame:
 
 def all_raw_profile(listings: DataFrame, city_sources: DataFrame) -> DataFrame:
     """Profile of every city's raw listings as one dataset, file order = run order, line_no."""
+    # The label is built from a column (an empty substring appended): a literal label would be
+    # folded into the joins on dataset, leaving them without keys.
+    label = F.concat_ws("", F.lit(ALL_RAW_DATASET), F.substring("city", 1, 0))
     rows = listings.join(city_sources.select("city", "run_order"), "city", "left").select(
-        F.lit(ALL_RAW_DATASET).alias("dataset"), *RAW_LISTING_COLUMNS, "run_order", "line_no"
+        label.alias("dataset"), *RAW_LISTING_COLUMNS, "run_order", "line_no"
     )
     spark = listings.sparkSession
     cols = spark.createDataFrame(
@@ -204,3 +207,82 @@ PROFILE_NUMERIC_STATS_SQL = _PROFILE_SQL["profile_numeric_stats"]
 PROFILE_STRING_SAMPLES_SQL = _PROFILE_SQL["profile_string_samples"]
 PROFILE_SHAPE_SQL = _PROFILE_SQL["profile_shape"]
 PROFILE_DUPLICATES_SQL = _PROFILE_SQL["profile_duplicates"]
+
+
+def _assembled_profile_sql(per_city: bool, clean: bool = False) -> str:
+    """DuckDB SQL of the full profile: per city ('<city>_raw', layout columns) or all raw rows
+    as one dataset ('listings_raw', file order = run order, line_no); with `clean`, each city's
+    cleaned rows ('<city>', dates as text, is_valid profiled for nulls only)."""
+    from lodgepole.functions import sql_rules as R
+    from lodgepole.operators.cleaning import CLEAN_LISTINGS_CTES_SQL
+    from lodgepole.schemas import RAW_LISTING_FIELDS
+
+    fields = list(RAW_LISTING_FIELDS)
+    if clean:
+        fields = [(n, "double" if n == "price" else t) for n, t in fields] + [("is_valid", "boolean")]
+        src = (
+            "SELECT s.city AS dataset, s.layout, l.* EXCLUDE (city, layout, host_since, last_review), "
+            "strftime(l.host_since, '%Y-%m-%d') AS host_since, strftime(l.last_review, '%Y-%m-%d') AS last_review, "
+            "l.city IS NOT NULL AS present FROM city_sources s LEFT JOIN clean_listings l ON l.city = s.city"
+        )
+        pos = "line_no"
+    elif per_city:
+        src = "SELECT s.city || '_raw' AS dataset, s.layout, l.* EXCLUDE (city, layout) , l.city IS NOT NULL AS present FROM city_sources s LEFT JOIN scanned_listings l ON l.city = s.city"
+        pos = "line_no"
+    else:
+        src = "SELECT 'listings_raw' AS dataset, 90 AS layout, l.* EXCLUDE (layout), s.run_order, TRUE AS present FROM scanned_listings l LEFT JOIN city_sources s USING (city)"
+        pos = "run_order, line_no"
+    parts, samples = [], []
+    for i, (name, typ) in enumerate(fields):
+        c = f"p.{name}"
+        if typ == "boolean":
+            kind = "'other'"
+            mi = ma = "NULL::BIGINT"
+            mn = mx = av = "NULL::DOUBLE"
+        elif typ == "string":
+            kind = f"CASE WHEN count({c}) FILTER (WHERE NOT {R.is_plain_number(c)}) = 0 THEN 'numeric' ELSE 'string' END"
+            mi = ma = "NULL::BIGINT"
+            mn, mx, av = f"min({R.number(c)})", f"max({R.number(c)})", f"avg({R.number(c)})"
+        elif typ == "bigint":
+            kind = "'numeric'"
+            mi, ma, av = f"min({c})", f"max({c})", f"avg({c})"
+            mn = mx = "NULL::DOUBLE"
+        else:
+            kind = "'numeric'"
+            mi = ma = "NULL::BIGINT"
+            mn, mx, av = f"min({c})", f"max({c})", f"avg({c})"
+        lacks = R.layout_lacks(name, "p.layout") if (per_city or clean) and name != "is_valid" else "FALSE"
+        parts.append(
+            f"SELECT p.dataset, {i} AS ordinal, '{name}' AS column_name, {kind} AS kind, count(*) FILTER (WHERE p.present) AS n, "
+            f"count({c}) AS nn, {mi} AS min_int, {ma} AS max_int, {mn} AS min_value, {mx} AS max_value, {av} AS mean_value "
+            f"FROM src p WHERE NOT {lacks} GROUP BY p.dataset"
+        )
+        if typ == "string":
+            samples.append(
+                f"SELECT dataset, '{name}' AS column_name, {name} AS value, min(({pos})) AS first_pos "
+                f"FROM src WHERE {name} IS NOT NULL GROUP BY dataset, {name}"
+            )
+    cols = ", ".join(n for n, _ in fields)
+    return f"""WITH {CLEAN_LISTINGS_CTES_SQL}, src AS ({src}),
+per_col AS ({' UNION ALL '.join(parts)}),
+firsts AS ({' UNION ALL '.join(samples)}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY dataset, column_name ORDER BY first_pos, value) AS rn FROM firsts),
+sample_lists AS (SELECT dataset, column_name, list(value ORDER BY rn) AS samples FROM ranked WHERE rn <= 5 GROUP BY ALL),
+shape AS (SELECT dataset, count(*) AS column_count FROM per_col GROUP BY dataset),
+dups AS (SELECT dataset, count(*) FILTER (WHERE present) - count(DISTINCT CASE WHEN present THEN ROW({cols}) END) AS duplicate_count
+         FROM src GROUP BY dataset)
+SELECT c.dataset, c.n AS row_count, s.column_count, d.duplicate_count, c.column_name, c.kind,
+  CASE WHEN c.n > 0 THEN round_even(((c.n - c.nn)::DOUBLE / c.n * 100) * 100, 0) / 100 END AS null_rate_pct,
+  CASE WHEN c.kind = 'numeric' THEN c.mean_value END AS mean_value,
+  CASE WHEN c.kind = 'string' THEN l.samples END AS samples,
+  CASE WHEN c.kind = 'numeric' THEN c.min_int END AS min_int,
+  CASE WHEN c.kind = 'numeric' THEN c.max_int END AS max_int,
+  CASE WHEN c.kind = 'numeric' THEN c.min_value END AS min_value,
+  CASE WHEN c.kind = 'numeric' THEN c.max_value END AS max_value
+FROM per_col c JOIN shape s USING (dataset) JOIN dups d USING (dataset)
+LEFT JOIN sample_lists l USING (dataset, column_name)"""
+
+
+PROFILE_RAW_CITIES_SQL = _assembled_profile_sql(per_city=True)
+PROFILE_REPORT_SQL = _assembled_profile_sql(per_city=False)
+PROFILE_CLEAN_CITIES_SQL = _assembled_profile_sql(per_city=True, clean=True)
