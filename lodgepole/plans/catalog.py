@@ -417,6 +417,15 @@ def stream_listings_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return listings_stream.read_clean(spark, f"{base}/clean")
 
 
+def booked_revenue_by_city_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = RentalInputs(spark, base_dir)
+    return reports.booked_revenue_by_city_month(w.dim_listing, w.fact_availability)
+
+
+def host_concentration_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.host_concentration_by_city(RentalInputs(spark, base_dir).dim_listing)
+
+
 QUERIES = {
     "avg_price_by_neighbourhood": avg_price_by_neighbourhood,
     "superhost_price_comparison": superhost_price_comparison,
@@ -487,6 +496,8 @@ QUERIES = {
     "enrich_all_cities": enrich_all_cities,
     "stream_calendar_load": stream_calendar_load,
     "stream_listings_clean": stream_listings_clean,
+    "booked_revenue_by_city_month": booked_revenue_by_city_month,
+    "host_concentration_by_city": host_concentration_by_city,
 }
 
 REFERENCE_SQL = {
@@ -543,6 +554,9 @@ REFERENCE_SQL = {
     "profile_raw_cities": profiles.PROFILE_RAW_CITIES_SQL,
     "profile_report": profiles.PROFILE_REPORT_SQL,
     "profile_clean_cities": profiles.PROFILE_CLEAN_CITIES_SQL,
+    "star_schema_append": pipeline.STAR_SCHEMA_APPEND_SQL,
+    "booked_revenue_by_city_month": reports.BOOKED_REVENUE_BY_CITY_MONTH_SQL,
+    "host_concentration_by_city": reports.HOST_CONCENTRATION_BY_CITY_SQL,
     "load_append_all": rules.FACT_AVAILABILITY_SQL,
     "load_append_new_keys": pipeline.LOAD_APPEND_NEW_KEYS_SQL,
     "star_schema": pipeline.STAR_SCHEMA_SQL,

@@ -363,7 +363,35 @@ SELECT listing_id, date, available, price FROM stored
 UNION ALL
 SELECT listing_id, date, available, price FROM incoming i
 WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.listing_id = i.listing_id AND s.date = i.date)"""
-    return multi, second, counts, keyed
-
-
-MULTI_CITY_LOAD_SQL, RELOAD_CITY_APPEND_SQL, STAR_SCHEMA_SQL, LOAD_APPEND_NEW_KEYS_SQL = _load_sql()
+    append = f"""{city_tables},
+host_one AS (SELECT host_id, run_order FROM (
+   SELECT host_id, run_order, row_number() OVER (PARTITION BY host_id, run_order <= 6 ORDER BY run_order, line_no, source_file) AS rn
+   FROM ordered) WHERE rn = 1),
+t AS (
+  SELECT 'dim_listing' AS table_name,
+    (SELECT count(*) FROM listing_b WHERE run_order <= 6) AS rows_before,
+    (SELECT count(*) FROM listing_b b WHERE run_order >= 7 AND (b.id IS NULL OR NOT EXISTS (
+       SELECT 1 FROM listing_b e WHERE e.run_order <= 6 AND e.id = b.id))) AS rows_added
+  UNION ALL SELECT 'dim_host',
+    (SELECT count(*) FROM host_one WHERE run_order <= 6),
+    (SELECT count(*) FROM host_one b WHERE run_order >= 7 AND (b.host_id IS NULL OR NOT EXISTS (
+       SELECT 1 FROM host_one e WHERE e.run_order <= 6 AND e.host_id = b.host_id)))
+  UNION ALL SELECT 'dim_neighbourhood',
+    (SELECT count(*) FROM nb_b WHERE run_order <= 6),
+    (SELECT count(*) FROM nb_b b WHERE run_order >= 7 AND (b.neighbourhood IS NULL OR NOT EXISTS (
+       SELECT 1 FROM nb_b e WHERE e.run_order <= 6 AND e.neighbourhood = b.neighbourhood AND e.city = b.city)))
+  UNION ALL SELECT 'fact_availability',
+    (SELECT count(*) FROM fact_b WHERE run_order <= 6),
+    (SELECT count(*) FROM fact_b b WHERE run_order >= 7 AND (b.listing_id IS NULL OR b.date IS NULL OR NOT EXISTS (
+       SELECT 1 FROM fact_b e WHERE e.run_order <= 6 AND e.listing_id = b.listing_id AND e.date = b.date))))
+SELECT table_name, rows_before, rows_added, rows_before + rows_added AS rows_after FROM t"""
+    return multi, second, counts, keyed, append
+
+
+(
+    MULTI_CITY_LOAD_SQL,
+    RELOAD_CITY_APPEND_SQL,
+    STAR_SCHEMA_SQL,
+    LOAD_APPEND_NEW_KEYS_SQL,
+    STAR_SCHEMA_APPEND_SQL,
+) = _load_sql()

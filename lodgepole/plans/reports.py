@@ -130,14 +130,21 @@ def occupancy_rate_by_city(dim_listing: DataFrame, fact: DataFrame) -> DataFrame
 def monthly_occupancy_by_city(dim_listing: DataFrame, fact: DataFrame) -> DataFrame:
     """Nights, booked share and mean nightly price per city and calendar month (yyyy-MM).
 
-    Nights without a usable date are left out.
+    Nights without a usable date are left out. Nights are grouped by numeric year and month and
+    the month text is formatted once per output row, not once per night.
     """
     dated = fact.where(F.col("date").isNotNull())
-    j = listing_nights(dim_listing, dated, F.date_format("date", "yyyy-MM").alias("month"))
-    return j.groupBy("city", "month").agg(
+    j = listing_nights(dim_listing, dated, F.year("date").alias("_y"), F.month("date").alias("_m"))
+    return j.groupBy("city", "_y", "_m").agg(
         F.sum("nights").alias("total_nights"),
         _occupancy_pct().alias("occupancy_rate_pct"),
         _avg_price().alias("avg_price"),
+    ).select(
+        "city",
+        F.format_string("%04d-%02d", F.col("_y"), F.col("_m")).alias("month"),
+        "total_nights",
+        "occupancy_rate_pct",
+        "avg_price",
     )
 
 
@@ -288,3 +295,64 @@ SELECT h.host_id, count(DISTINCT l.id) AS listings, count(DISTINCT l.city) AS ci
 FROM dim_host h JOIN dim_listing l ON l.host_id = h.host_id
 LEFT JOIN fact_availability f ON f.listing_id = l.id
 GROUP BY h.host_id""")
+
+
+def booked_revenue_by_city_month(dim_listing: DataFrame, fact: DataFrame) -> DataFrame:
+    """Booked nights and their revenue per city and calendar month (yyyy-MM).
+
+    A night is booked when its availability flag is false; revenue sums the known prices of
+    booked nights (rounded half away from zero to cents) and avg_booked_price is their mean.
+    Nights without a usable date are left out. The month is formatted after aggregation.
+    """
+    booked = fact.where((F.col("available") == F.lit(False)) & F.col("date").isNotNull())
+    per_listing = booked.groupBy(
+        F.col("listing_id").alias("id"), F.year("date").alias("_y"), F.month("date").alias("_m")
+    ).agg(
+        F.count(F.lit(1)).alias("nights"),
+        F.count("price").alias("priced"),
+        F.sum("price").alias("price_sum"),
+    )
+    j = dim_listing.select("id", "city").join(per_listing, "id", "inner")
+    return j.groupBy("city", "_y", "_m").agg(
+        F.sum("nights").alias("booked_nights"),
+        round2_half_up(F.sum("price_sum")).alias("revenue"),
+        _avg_price().alias("avg_booked_price"),
+    ).select(
+        "city",
+        F.format_string("%04d-%02d", F.col("_y"), F.col("_m")).alias("month"),
+        "booked_nights",
+        "revenue",
+        "avg_booked_price",
+    )
+
+
+def host_concentration_by_city(dim_listing: DataFrame) -> DataFrame:
+    """Per city: listing rows, distinct hosts, hosts with two or more listing rows there, and the
+    percent of listing rows held by such multi-listing hosts (rounded half away from zero).
+
+    Counted per (city, host) first, combined on the map side, so a host owning a large share of
+    all listings reaches the shuffle as one row per task.
+    """
+    per_host = dim_listing.groupBy("city", "host_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_host.groupBy("city").agg(
+        F.sum("n").alias("listings"),
+        F.count(F.lit(1)).alias("hosts"),
+        F.count_if(F.col("n") >= 2).alias("multi_listing_hosts"),
+        round2_half_up(F.lit(100.0) * F.sum(F.when(F.col("n") >= 2, F.col("n")).otherwise(0)) / F.sum("n")).alias(
+            "multi_listing_share_pct"
+        ),
+    )
+
+
+BOOKED_REVENUE_BY_CITY_MONTH_SQL = _with("""
+SELECT l.city, strftime(f.date, '%Y-%m') AS month, count(*) AS booked_nights,
+       round(sum(f.price), 2) AS revenue, round(avg(f.price), 2) AS avg_booked_price
+FROM dim_listing l JOIN fact_availability f ON f.listing_id = l.id
+WHERE f.available = FALSE AND f.date IS NOT NULL
+GROUP BY l.city, month""")
+
+HOST_CONCENTRATION_BY_CITY_SQL = _with("""
+SELECT city, sum(n) AS listings, count(*) AS hosts, count(*) FILTER (WHERE n >= 2) AS multi_listing_hosts,
+       round(100.0::DOUBLE * sum(CASE WHEN n >= 2 THEN n ELSE 0 END) / sum(n), 2) AS multi_listing_share_pct
+FROM (SELECT city, host_id, count(*) AS n FROM dim_listing GROUP BY city, host_id)
+GROUP BY city""")
