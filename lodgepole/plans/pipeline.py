@@ -165,11 +165,25 @@ def append_batch(w: RentalInputs, wh: Warehouse, batches: dict[str, DataFrame])
 # --------------------------------------------------------------------------- staging stages
 
 
-def clean_all_cities(w: RentalInputs, stage_dir: str) -> DataFrame:
-    """Clean every city's listings and replace each city's staged output."""
+AUDIT_FOLDER = "_cleaning_audit"
+
+
+def clean_all_cities(w: RentalInputs, stage_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Clean every city's listings and replace each city's staged output.
+
+    The per-city cleaning audit (rows read, dropped for price, unknown room types, filled
+    review rates) is written beside the outputs in ``_cleaning_audit``, a folder Spark's
+    readers skip; read it with `read_cleaning_audit`.
+    """
     cities = [r["city"] for r in w.city_sources.select("city").collect()]
-    staging.write_city_partitions(w.clean, stage_dir, CLEAN_LISTINGS_SCHEMA, cities)
-    return staging.read_city_partitions(w.spark, stage_dir, CLEAN_LISTINGS_SCHEMA)
+    staging.write_city_partitions(w.clean, stage_dir, CLEAN_LISTINGS_SCHEMA, cities, fmt=fmt)
+    audit = cleaning.cleaning_audit(w.listings, w.city_sources)
+    audit.coalesce(1).write.mode("overwrite").parquet(f"{stage_dir.rstrip('/')}/{AUDIT_FOLDER}")
+    return staging.read_city_partitions(w.spark, stage_dir, CLEAN_LISTINGS_SCHEMA, fmt=fmt)
+
+
+def read_cleaning_audit(spark: SparkSession, stage_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{stage_dir.rstrip('/')}/{AUDIT_FOLDER}")
 
 
 def enrich_all_cities(spark: SparkSession, clean_dir: str, enrich_dir: str, cities: Sequence[str], as_of=None) -> DataFrame:

@@ -24,13 +24,37 @@ def partition_folder(column: str, value: str) -> str:
     return f"{column}={escaped}"
 
 
+# CSV staging keeps text exactly: no trimming, quotes doubled, line breaks inside quoted
+# fields, nulls as empty fields. Empty text reads back as null, which scanned data never
+# distinguishes anyway (the empty string is a null token); Parquet staging is exact for all.
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "dateFormat": "yyyy-MM-dd",
+}
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
+
+
+def _writer(df: DataFrame, fmt: str):
+    w = df.write
+    return w.options(**CSV_WRITE_OPTIONS).format("csv") if fmt == "csv" else w.format(fmt)
+
+
 def write_city_partitions(
-    df: DataFrame, path: str, schema: T.StructType, cities: Iterable[str], city_col: str = "city"
+    df: DataFrame,
+    path: str,
+    schema: T.StructType,
+    cities: Iterable[str],
+    city_col: str = "city",
+    fmt: str = "parquet",
 ) -> None:
     """Replace the partitions of `cities` under `path` by their rows of `df` (declared columns).
 
     One job writes every non-empty city; each listed city without rows then gets an empty file
-    in its own folder, replacing whatever it held.
+    in its own folder, replacing whatever it held. `fmt` is ``parquet`` (default) or ``csv``.
     """
     data_cols = [f.name for f in schema.fields if f.name != city_col]
     conformed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -38,18 +62,23 @@ def write_city_partitions(
     # cities), so the data is not read twice.
     obs = Observation("staged_cities")
     (
-        conformed.observe(obs, F.collect_set(city_col).alias("cities"))
-        .write.mode("overwrite")
+        _writer(conformed.observe(obs, F.collect_set(city_col).alias("cities")), fmt)
+        .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(city_col)
-        .parquet(path)
+        .save(path)
     )
     written = set(obs.get.get("cities") or [])
     empty = df.sparkSession.createDataFrame([], T.StructType([schema[c] for c in data_cols]))
     for city in sorted(set(cities) - written):
-        empty.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_folder(city_col, city)}")
+        _writer(empty.coalesce(1), fmt).mode("overwrite").save(f"{path.rstrip('/')}/{partition_folder(city_col, city)}")
 
 
-def read_city_partitions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_city_partitions(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a staged dataset back with its declared schema and column order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    reader = spark.read.schema(schema)
+    if fmt == "csv":
+        reader = reader.options(**CSV_READ_OPTIONS).format("csv")
+    else:
+        reader = reader.format(fmt)
+    return reader.load(path).select(*schema.fieldNames())

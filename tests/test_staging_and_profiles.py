@@ -18,6 +18,8 @@ def test_staging_round_trip_and_empty_city(spark, small_dir, scratch):
     out = pipeline.clean_all_cities(w, scratch)
     assert out.exceptAll(w.clean).count() == 0 and w.clean.exceptAll(out).count() == 0
     assert out.schema == CLEAN_LISTINGS_SCHEMA
+    audit = pipeline.read_cleaning_audit(spark, scratch).collect()
+    assert sum(r["rows_out"] for r in audit) == out.count() and len(audit) == w.city_sources.count()
     # Rerun with one city's rows gone: its folder must become empty, not keep old rows.
     first = w.clean.select("city").first()["city"]
     cities = [r["city"] for r in w.city_sources.collect()]
@@ -28,6 +30,20 @@ def test_staging_round_trip_and_empty_city(spark, small_dir, scratch):
     assert os.path.isdir(os.path.join(scratch, staging.partition_folder("city", first)))
 
 
+def test_csv_staging_round_trip(spark, scratch):
+    # Made-up rows: text with surrounding spaces, quotes, a line break, and nulls. (Empty text
+    # reads back as null, as the null-token rule already makes it in scanned data.)
+    schema = "city string, name string, n bigint, d date"
+    rows = [("A", "  spaced  ", 1, None), ("A", 'say "hi"\r\nbye', None, None), ("B", "ok", 3, None), ("B", None, 4, None)]
+    df = spark.createDataFrame(rows, schema).withColumn("d", F.to_date(F.lit("2026-01-02")))
+    from pyspark.sql import types as T
+
+    st = T.StructType([df.schema[c] for c in ("name", "n", "d", "city")])
+    staging.write_city_partitions(df, scratch, st, ["A", "B", "C"], fmt="csv")
+    back = staging.read_city_partitions(spark, scratch, st, fmt="csv")
+    assert sorted(back.collect(), key=str) == sorted(df.select("name", "n", "d", "city").collect(), key=str)
+
+
 def test_partition_folder_escapes():
     assert staging.partition_folder("city", "São Crisanto") == "city=São Crisanto"
     assert staging.partition_folder("city", "a/b=c") == "city=a%2Fb%3Dc"

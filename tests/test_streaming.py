@@ -4,6 +4,7 @@ double nothing."""
 from __future__ import annotations
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -26,10 +27,11 @@ def split_into_files(df, folder, parts):
 
 
 def move_files(src_folder, dst_folder):
+    """Make the part files of `src_folder` arrive in the watched folder (copied)."""
     os.makedirs(dst_folder, exist_ok=True)
     for name in os.listdir(src_folder):
         if name.endswith(".parquet"):
-            os.rename(os.path.join(src_folder, name), os.path.join(dst_folder, name))
+            shutil.copyfile(os.path.join(src_folder, name), os.path.join(dst_folder, f"{os.path.basename(src_folder)}-{name}"))
 
 
 def test_calendar_stream_restarts(spark, small_dir, scratch):
