@@ -54,47 +54,59 @@ def dataset_columns_frame(spark, rows: Sequence[tuple[str, Sequence[str]]]) -> D
 
 def column_stats(df: DataFrame, columns: Sequence[str], dataset: str = "dataset") -> DataFrame:
     """Per (dataset, column): rows, non-null count, plain-number count (text columns) and
-    min/max/mean. One aggregation, then an unpivot; datasets without rows do not appear."""
+    min/max/mean; datasets without rows do not appear.
+
+    Each row is turned into one small record per column (its name, nullness, and its value as
+    an exact integer or a double, text parsed as a number once) and the records are aggregated
+    by (dataset, column). The plan has the same size for 5 or 500 columns, and the aggregation
+    is combined on the map side, so the shuffle carries one row per dataset and column per task.
+    """
     types = {f.name: _type_class(f.dataType) for f in df.schema.fields}
-    # Parse each text column once per row, before the aggregation uses it several times.
-    parsed = {
-        c: (parse_number(F.col(c)).alias(f"_num{i}"), is_plain_number(F.col(c)).alias(f"_pl{i}"))
-        for i, c in enumerate(columns)
-        if types[c] == "string"
-    }
-    df = df.select(dataset, *columns, *[x for pair in parsed.values() for x in pair])
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
-    structs = []
-    for i, c in enumerate(columns):
+    records = []
+    for c in columns:
         kind = types[c]
         col = F.col(c)
-        aggs.append(F.count(col).alias(f"_nn{i}"))
-        if kind == "int":
-            # Exact integer sum (ids reach 19 digits), divided once as a double.
-            exact_mean = F.sum(col.cast("decimal(38,0)")).cast("double") / F.count(col)
-            aggs += [F.min(col).alias(f"_mi{i}"), F.max(col).alias(f"_ma{i}"), exact_mean.alias(f"_av{i}")]
-        elif kind in ("double", "string"):
-            value = col.cast("double") if kind == "double" else F.col(f"_num{i}")
-            aggs += [F.min(value).alias(f"_mi{i}"), F.max(value).alias(f"_ma{i}"), F.avg(value).alias(f"_av{i}")]
-            if kind == "string":
-                aggs.append(F.count_if(F.col(f"_pl{i}")).alias(f"_pn{i}"))
-        is_int = kind == "int"
-        has_stats = kind in ("int", "double", "string")
-        structs.append(
+        records.append(
             F.struct(
                 F.lit(c).alias("column_name"),
                 F.lit(kind).alias("type_class"),
-                F.col(f"_nn{i}").alias("non_null"),
-                (F.col(f"_pn{i}") if kind == "string" else F.lit(None).cast("bigint")).alias("plain_numbers"),
-                (F.col(f"_mi{i}").cast("bigint") if is_int else F.lit(None).cast("bigint")).alias("min_int"),
-                (F.col(f"_ma{i}").cast("bigint") if is_int else F.lit(None).cast("bigint")).alias("max_int"),
-                (F.col(f"_mi{i}") if has_stats and not is_int else F.lit(None).cast("double")).alias("min_value"),
-                (F.col(f"_ma{i}") if has_stats and not is_int else F.lit(None).cast("double")).alias("max_value"),
-                (F.col(f"_av{i}") if has_stats else F.lit(None).cast("double")).alias("mean_value"),
+                col.isNotNull().alias("present"),
+                (col.cast("bigint") if kind == "int" else F.lit(None).cast("bigint")).alias("int_value"),
+                (
+                    col.cast("double") if kind == "double"
+                    else parse_number(col) if kind == "string"
+                    else F.lit(None).cast("double")
+                ).alias("double_value"),
+                (is_plain_number(col) if kind == "string" else F.lit(None).cast("boolean")).alias("plain"),
             )
         )
-    wide = df.groupBy(dataset).agg(*aggs)
-    return wide.select(F.col(dataset).alias("dataset"), "_rows", F.inline(F.array(*structs)))
+    long = df.select(F.col(dataset).alias("dataset"), F.inline(F.array(*records)))
+    stats = long.groupBy("dataset", "column_name", "type_class").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if("present").alias("non_null"),
+        F.count_if("plain").alias("plain_numbers"),
+        F.min("int_value").alias("min_int"),
+        F.max("int_value").alias("max_int"),
+        # Exact integer sum (ids reach 19 digits), divided once as a double.
+        (F.sum(F.col("int_value").cast("decimal(38,0)")).cast("double") / F.count("int_value")).alias("_int_mean"),
+        F.min("double_value").alias("min_value"),
+        F.max("double_value").alias("max_value"),
+        F.avg("double_value").alias("_double_mean"),
+    )
+    is_int = F.col("type_class") == "int"
+    return stats.select(
+        "dataset",
+        "_rows",
+        "column_name",
+        "type_class",
+        "non_null",
+        F.when(F.col("type_class") == "string", F.col("plain_numbers")).alias("plain_numbers"),
+        "min_int",
+        "max_int",
+        F.when(~is_int, F.col("min_value")).alias("min_value"),
+        F.when(~is_int, F.col("max_value")).alias("max_value"),
+        F.when(is_int, F.col("_int_mean")).otherwise(F.col("_double_mean")).alias("mean_value"),
+    )
 
 
 def column_kinds(stats: DataFrame) -> Column:
