@@ -127,19 +127,43 @@ def _first_host_rows_per_city(clean: DataFrame) -> DataFrame:
     )
 
 
-def owned_rows(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows a city-by-city keyed load in run order would insert: rows with a null key part,
-    and rows of the lowest-run-order city holding their key (all of that city's repeats)."""
+def broadcast_row_limit(spark: SparkSession, bytes_per_row: int = 64) -> int:
+    """Rows of a small key table that fit the session's broadcast threshold."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    try:
+        limit = int(str(threshold).lower().removesuffix("b"))
+    except ValueError:
+        limit = 10 * 1024 * 1024
+    return max(limit, 0) // bytes_per_row
+
+
+def owned_rows(batch: DataFrame, keys: Sequence[str], broadcast_max_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows a city-by-city keyed load in run order would insert: rows with a null key part, rows
+    whose key only one city has, and rows of the lowest-run-order city holding a shared key
+    (all of that city's repeats).
+
+    Only keys shared by several cities can drop rows, and they are usually few. They are found
+    by one aggregation (combined on the map side) and counted; when they fit the broadcast
+    threshold they are broadcast to the rows, so the batch itself is never shuffled; otherwise
+    the join shuffles both sides and adaptive execution splits skewed keys. Returns the rows and
+    the cached shared-key table, which the caller unpersists after writing.
+    """
     keys = list(keys)
-    owners = batch.groupBy(*keys).agg(F.min("run_order").alias("_owner_order"))
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    return (
-        batch.join(owners, keys, "left")
-        .where(any_null | (F.col("run_order") == F.col("_owner_order")))
+    shared = (
+        batch.groupBy(*keys)
+        .agg(F.min("run_order").alias("_owner_order"), F.max("run_order").alias("_last_order"))
+        .where(F.col("_owner_order") < F.col("_last_order"))
+        .select(*keys, "_owner_order")
+        .persist()
+    )
+    limit = broadcast_row_limit(batch.sparkSession) if broadcast_max_rows is None else broadcast_max_rows
+    side = F.broadcast(shared) if shared.count() <= limit else shared
+    kept = (
+        batch.join(side, keys, "left")
+        .where(F.col("_owner_order").isNull() | (F.col("run_order") == F.col("_owner_order")))
         .drop("_owner_order")
     )
+    return kept, shared
 
 
 # --------------------------------------------------------------------------- star schema
@@ -245,28 +269,38 @@ def multi_city_load(
     pending = [(c, o) for c, o in config if c not in done]
     fresh = not done
     if pending:
-        batches = {n: owned_rows(b, WAREHOUSE_KEYS[n]) for n, b in city_batches(w, per_city=True).items()}
-        counts = _city_counts(w)
-        size = cities_per_step or len(pending)
-        for step, start in enumerate(range(0, len(pending), size), start=1):
-            step_cities = pending[start:start + size]
-            names = [c for c, _ in step_cities]
-            orders = [o for _, o in step_cities]
-            _stage_step(w, paths, names, as_of)
-            gains = {}
-            for name in WAREHOUSE_TABLES:
-                rows = batches[name].where(F.col("run_order").isin(*orders))
-                if fresh and step == 1:
-                    wh.replace(name, rows)
-                else:
-                    wh.replace_batches(name, rows)
-                gains[name] = rows
-                if stop_after == (step, name):
-                    raise LoadInterrupted(f"stopped after {name} in step {step}")
-            _record(spark, wh, paths, run_id, names, counts)
+        batches, shared = {}, []
+        try:
+            for n, b in city_batches(w, per_city=True).items():
+                batches[n], shared_keys = owned_rows(b, WAREHOUSE_KEYS[n])
+                shared.append(shared_keys)
+            _load_steps(w, wh, paths, run_id, pending, fresh, batches, as_of, cities_per_step, stop_after)
+        finally:
+            for df in shared:
+                df.unpersist()
     return read_ledger(spark, paths, run_id).select(*OUTCOME_COLUMNS)
 
 
+def _load_steps(w, wh, paths, run_id, pending, fresh, batches, as_of, cities_per_step, stop_after) -> None:
+    """Stage and load the pending cities step by step, recording each finished step."""
+    counts = _city_counts(w)
+    size = cities_per_step or len(pending)
+    for step, start in enumerate(range(0, len(pending), size), start=1):
+        step_cities = pending[start:start + size]
+        names = [c for c, _ in step_cities]
+        orders = [o for _, o in step_cities]
+        _stage_step(w, paths, names, as_of)
+        for name in WAREHOUSE_TABLES:
+            rows = batches[name].where(F.col("run_order").isin(*orders))
+            if fresh and step == 1:
+                wh.replace(name, rows)
+            else:
+                wh.replace_batches(name, rows)
+            if stop_after == (step, name):
+                raise LoadInterrupted(f"stopped after {name} in step {step}")
+        _record(w.spark, wh, paths, run_id, names, counts)
+
+
 def _city_counts(w: RentalInputs) -> DataFrame:
     """Per configured city: raw, clean and valid listing rows (one aggregation)."""
     from lodgepole.functions.parsing import normalize_room_type, parse_price

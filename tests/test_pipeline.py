@@ -98,3 +98,16 @@ def test_bad_layout_fails_before_any_write(spark, small_dir, scratch):
         assert not Warehouse(spark, paths_in(scratch).warehouse).exists("dim_listing")
     finally:
         del LAYOUT_MISSING_COLUMNS[61]
+
+
+def test_shared_keys_broadcast_or_shuffled_give_the_same_rows(spark, small_dir):
+    w = RentalInputs(spark, small_dir)
+    batch = pipeline.city_batches(w, per_city=True)["fact_availability"]
+    broadcast_rows, a = pipeline.owned_rows(batch, ["listing_id", "date"])
+    shuffled_rows, b = pipeline.owned_rows(batch, ["listing_id", "date"], broadcast_max_rows=0)
+    try:
+        assert "BroadcastHashJoin" in broadcast_rows._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(broadcast_rows) == rows_of(shuffled_rows)
+    finally:
+        a.unpersist()
+        b.unpersist()
