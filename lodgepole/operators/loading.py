@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgepole.operators.warehouse import conform_schema
+from lodgepole.sources.workspace import path_exists
 from lodgepole.schemas import WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
 
 BATCH_COLUMN = "load_city"
@@ -45,11 +45,7 @@ class Warehouse:
         return T.StructType(self.schemas[name].fields + [T.StructField(BATCH_COLUMN, T.StringType())])
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name)).limit(0).collect()
-            return True
-        except AnalysisException:
-            return False
+        return path_exists(self.spark, self.path(name))
 
     def stored(self, name: str) -> DataFrame:
         """The stored rows with their load_city partition column."""

@@ -166,19 +166,23 @@ def scan_cities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dim_listing(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RentalInputs(spark, base_dir).dim_listing
+    """Build dim_listing from every city, write it (replacing the table) and return what is stored."""
+    return _write_table(spark, base_dir, "dim_listing")
 
 
 def dim_host(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RentalInputs(spark, base_dir).dim_host
+    """Build dim_host from every city, write it (replacing the table) and return what is stored."""
+    return _write_table(spark, base_dir, "dim_host")
 
 
 def dim_neighbourhood(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RentalInputs(spark, base_dir).dim_neighbourhood
+    """Build dim_neighbourhood from every city, write it (replacing the table) and return what is stored."""
+    return _write_table(spark, base_dir, "dim_neighbourhood")
 
 
 def fact_availability(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RentalInputs(spark, base_dir).fact_availability
+    """Build fact_availability from every city, write it (replacing the table) and return what is stored."""
+    return _write_table(spark, base_dir, "fact_availability")
 
 
 def conform_schema(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -298,6 +302,20 @@ def _warehouse(spark: SparkSession, name: str) -> Warehouse:
     return Warehouse(spark, workspace.new_run_dir(spark, name))
 
 
+def _catalog_database(wh: Warehouse) -> str:
+    """A catalog database name unique to the warehouse folder (its run suffix)."""
+    return "lodgepole_" + wh.location.rsplit("-", 1)[-1]
+
+
+def _write_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    w = RentalInputs(spark, base_dir)
+    wh = _warehouse(spark, name)
+    wh.replace(name, pipeline.city_batches(w, per_city=False)[name])
+    db = _catalog_database(wh)
+    wh.register(db)
+    return spark.table(f"{db}.{name}").select(*wh.schemas[name].fieldNames())
+
+
 def _load_paths(spark: SparkSession, name: str) -> pipeline.LoadPaths:
     base = workspace.new_run_dir(spark, name)
     return pipeline.LoadPaths(warehouse=f"{base}/warehouse", enriched=f"{base}/enriched", reports=f"{base}/reports")
@@ -309,8 +327,12 @@ SECOND_HALF = (7, 8, 9, 10, 11, 12)
 
 
 def star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build and replace the four warehouse tables from every city; rows written per table."""
-    return pipeline.star_schema(RentalInputs(spark, base_dir), _warehouse(spark, "star_schema"))
+    """Build and replace the four warehouse tables from every city, register them in the
+    catalog; rows written per table."""
+    wh = _warehouse(spark, "star_schema")
+    out = pipeline.star_schema(RentalInputs(spark, base_dir), wh)
+    wh.register(_catalog_database(wh))
+    return out
 
 
 def star_schema_append(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -327,8 +349,11 @@ def load_replace(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = _warehouse(spark, "load_replace")
     batch = pipeline.city_batches(w, per_city=False)["dim_listing"]
     wh.append_all("dim_listing", batch)
+    db = _catalog_database(wh)
+    wh.register(db)
     wh.replace("dim_listing", batch)
-    return wh.table("dim_listing")
+    wh.register(db)
+    return spark.table(f"{db}.dim_listing").select(*wh.schemas["dim_listing"].fieldNames())
 
 
 def load_append_new_keys(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -68,3 +68,13 @@ def test_missing_table_is_created_by_keyed_append(spark, scratch):
     assert wh.append_new_keys("fact_availability", fact(spark, [1, None])) == 2
     assert wh.row_count("fact_availability") == 2
     assert wh.stored("fact_availability").where(F.col("load_city") == "A").count() == 2
+
+
+def test_tables_can_be_registered_in_the_catalog(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.replace("fact_availability", fact(spark, [1, 2]))
+    wh.register("lodgepole_test_wh")
+    wh.append_all("fact_availability", fact(spark, [3], "B"))
+    wh.register("lodgepole_test_wh")
+    got = spark.sql("SELECT count(*) AS n, count(DISTINCT load_city) AS c FROM lodgepole_test_wh.fact_availability").first()
+    assert (got["n"], got["c"]) == (3, 2)
