@@ -88,9 +88,14 @@ class Warehouse:
         return self._write(name, batch, "append")
 
     def new_key_rows(self, name: str, batch: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-        """The batch rows whose key is absent from the stored table (null key parts never match)."""
+        """The batch rows whose key is absent from the stored table (null key parts never match).
+
+        The stored keys are deduplicated first (combined on the map side), so a key stored many
+        times reaches the join once; a key repeated in the batch is split by adaptive
+        execution's skew handling, which can split the batch side of an anti join.
+        """
         keys = list(keys or self.keys[name])
-        stored_keys = self.stored(name).select(*keys)
+        stored_keys = self.stored(name).select(*keys).distinct()
         return batch.join(stored_keys, keys, "left_anti")
 
     def append_new_keys(self, name: str, batch: DataFrame, keys: Sequence[str] | None = None) -> int:
