@@ -451,6 +451,10 @@ def host_concentration_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.host_concentration_by_city(RentalInputs(spark, base_dir).dim_listing)
 
 
+def review_recency_by_city(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    return reports.review_recency_by_city(enrichment.enrich_listings(RentalInputs(spark, base_dir).clean, as_of))
+
+
 QUERIES = {
     "avg_price_by_neighbourhood": avg_price_by_neighbourhood,
     "superhost_price_comparison": superhost_price_comparison,
@@ -523,6 +527,7 @@ QUERIES = {
     "stream_listings_clean": stream_listings_clean,
     "booked_revenue_by_city_month": booked_revenue_by_city_month,
     "host_concentration_by_city": host_concentration_by_city,
+    "review_recency_by_city": review_recency_by_city,
 }
 
 REFERENCE_SQL = {
@@ -582,6 +587,7 @@ REFERENCE_SQL = {
     "star_schema_append": pipeline.STAR_SCHEMA_APPEND_SQL,
     "booked_revenue_by_city_month": reports.BOOKED_REVENUE_BY_CITY_MONTH_SQL,
     "host_concentration_by_city": reports.HOST_CONCENTRATION_BY_CITY_SQL,
+    "review_recency_by_city": reports.REVIEW_RECENCY_BY_CITY_SQL,
     "load_append_all": rules.FACT_AVAILABILITY_SQL,
     "load_append_new_keys": pipeline.LOAD_APPEND_NEW_KEYS_SQL,
     "star_schema": pipeline.STAR_SCHEMA_SQL,

@@ -356,3 +356,28 @@ SELECT city, sum(n) AS listings, count(*) AS hosts, count(*) FILTER (WHERE n >=
        round(100.0::DOUBLE * sum(CASE WHEN n >= 2 THEN n ELSE 0 END) / sum(n), 2) AS multi_listing_share_pct
 FROM (SELECT city, host_id, count(*) AS n FROM dim_listing GROUP BY city, host_id)
 GROUP BY city""")
+
+
+def review_recency_by_city(enriched: DataFrame) -> DataFrame:
+    """Per city: cleaned listing rows never reviewed, reviewed within 90 days, within a year
+    (but not 90 days), and stale (over a year), by days since the last review.
+
+    Reviews dated after the as-of date (negative days) count as recent. One aggregation.
+    """
+    days = F.col("days_since_last_review")
+    return enriched.groupBy("city").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(days.isNull()).alias("never_reviewed"),
+        F.count_if(days <= 90).alias("reviewed_90d"),
+        F.count_if((days > 90) & (days <= 365)).alias("reviewed_365d"),
+        F.count_if(days > 365).alias("stale"),
+    )
+
+
+# Fixed as-of date 2026-06-20, the date the named queries use.
+REVIEW_RECENCY_BY_CITY_SQL = _with("""
+SELECT city, count(*) AS listings, count(*) FILTER (WHERE d IS NULL) AS never_reviewed,
+       count(*) FILTER (WHERE d <= 90) AS reviewed_90d, count(*) FILTER (WHERE d > 90 AND d <= 365) AS reviewed_365d,
+       count(*) FILTER (WHERE d > 365) AS stale
+FROM (SELECT city, date_diff('day', last_review, DATE '2026-06-20') AS d FROM clean_listings)
+GROUP BY city""")
