@@ -1,18 +1,23 @@
-"""Named queries: each takes (spark, data folder) and returns a DataFrame over that folder's tables."""
+"""Named queries: each takes (spark, data folder) and returns a DataFrame over that folder's tables.
+
+``QUERIES`` maps every name to its function; ``REFERENCE_SQL`` holds DuckDB SQL of the same
+result, over views named after the landed tables, for the queries whose result SQL can state.
+Queries that write do so under a fresh folder of the session's ``spark.checkpoint.dir`` and
+return what they wrote, read back.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from lodgepole.operators import cleaning, enrichment, validation, warehouse
 from lodgepole.operators.loading import Warehouse
 from lodgepole.plans import audits, pipeline, profiles, reports, rules
+from lodgepole.plans.inputs import RentalInputs
 from lodgepole.sources import profile_json, tables, workspace
 from lodgepole.streaming import calendar as calendar_stream
 from lodgepole.streaming import listings as listings_stream
-from lodgepole.plans.inputs import RentalInputs
 
 
 def avg_price_by_neighbourhood(spark: SparkSession, base_dir: str, limit: int = 10) -> DataFrame:
