@@ -20,6 +20,7 @@ the rows an uninterrupted run would have given them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -282,22 +283,39 @@ def multi_city_load(
 
 
 def _load_steps(w, wh, paths, run_id, pending, fresh, batches, as_of, cities_per_step, stop_after) -> None:
-    """Stage and load the pending cities step by step, recording each finished step."""
+    """Stage and load the pending cities step by step, recording each finished step.
+
+    Within a step the stage outputs and the four table loads are independent Spark jobs; they
+    are submitted together from driver threads so small dimension loads overlap the large fact
+    load. A step enters the ledger only after all of them succeeded. With a stop hook the writes
+    run one after another, so the stop point is exact.
+    """
     counts = _city_counts(w)
     size = cities_per_step or len(pending)
     for step, start in enumerate(range(0, len(pending), size), start=1):
         step_cities = pending[start:start + size]
         names = [c for c, _ in step_cities]
         orders = [o for _, o in step_cities]
-        _stage_step(w, paths, names, as_of)
-        for name in WAREHOUSE_TABLES:
+
+        def load(name, orders=orders, step=step):
             rows = batches[name].where(F.col("run_order").isin(*orders))
             if fresh and step == 1:
                 wh.replace(name, rows)
             else:
                 wh.replace_batches(name, rows)
-            if stop_after == (step, name):
-                raise LoadInterrupted(f"stopped after {name} in step {step}")
+
+        if stop_after is None:
+            with ThreadPoolExecutor(max_workers=1 + len(WAREHOUSE_TABLES)) as pool:
+                futures = [pool.submit(_stage_step, w, paths, names, as_of)]
+                futures += [pool.submit(load, name) for name in WAREHOUSE_TABLES]
+                for f in futures:
+                    f.result()
+        else:
+            _stage_step(w, paths, names, as_of)
+            for name in WAREHOUSE_TABLES:
+                load(name)
+                if stop_after == (step, name):
+                    raise LoadInterrupted(f"stopped after {name} in step {step}")
         _record(w.spark, wh, paths, run_id, names, counts)
 
 
