@@ -116,7 +116,9 @@ class Warehouse:
 
     def register(self, database: str) -> None:
         """Expose the tables as external catalog tables ``database.name`` for SQL users."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        # The database lives inside the warehouse folder, not under the session's default
+        # warehouse location.
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.location}/_catalog'")
         for name in self.schemas:
             if not self.exists(name):
                 continue
