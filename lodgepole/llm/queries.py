@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgepole.llm import language_model, line_dedup, quality, secrets, simhash, warc
+from lodgepole.llm import decontamination, language_model, line_dedup, main_text, pieces, quality, secrets, simhash, top_k, warc
 from lodgepole.llm.common import crc_remainder, read_table
 from lodgepole.sources.workspace import new_run_dir
 
@@ -62,3 +62,25 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """log10 probability of every document under a model learnt from six sevenths of them."""
     scored = language_model.score_texts(read_table(spark, folder, "documents"), crc_remainder("doc_id", 7) != 2)
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 highest inner products of every hundredth embedding among all others."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", top_k.quantised(F.col("embedding"), 1024).alias("vector"))
+    return top_k.top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece tokens of every document, checked by decoding them."""
+    return pieces.tokenise(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark item found in each document, if any."""
+    return decontamination.find_benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, folder, "pages")
+    return main_text.extract_main_text(pages, main_text.train(pages)).withColumn("n_chars", F.length("text").cast("long"))
