@@ -124,6 +124,10 @@ class Warehouse:
                 continue
             qualified = f"`{database}`.`{name}`"
             if not self.spark.catalog.tableExists(f"{database}.{name}"):
-                self.spark.catalog.createTable(f"{database}.{name}", path=self.path(name), source="parquet")
+                # Declared rather than inferred columns: an empty table has no file to infer them from.
+                columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self._stored_schema(name).fields)
+                self.spark.sql(
+                    f"CREATE TABLE {qualified} ({columns}) USING parquet PARTITIONED BY ({BATCH_COLUMN}) LOCATION '{self.path(name)}'"
+                )
             self.spark.catalog.recoverPartitions(qualified)
             self.spark.catalog.refreshTable(qualified)

@@ -25,6 +25,10 @@ from lodgepole.schemas import (
 )
 
 
+# The run order of cities without one: after every configured city.
+UNLISTED_RUN_ORDER = 2**31 - 1
+
+
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns by name, each cast to its declared type."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -88,8 +92,12 @@ def fact_availability(calendar: DataFrame) -> DataFrame:
 
 
 def with_run_order(clean: DataFrame, city_sources: DataFrame) -> DataFrame:
-    """Attach each row's city run order from the configuration (a join with one row per city)."""
-    return clean.join(city_sources.select("city", "run_order"), "city", "inner")
+    """Attach each row's city run order from the configuration (a join with one row per city).
+
+    Rows of cities that the configuration lacks stay and come after all others.
+    """
+    ordered = clean.join(city_sources.select("city", "run_order"), "city", "left")
+    return ordered.withColumn("run_order", F.coalesce("run_order", F.lit(UNLISTED_RUN_ORDER)))
 
 
 def _star_schema_ctes_sql() -> str:

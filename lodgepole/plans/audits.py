@@ -24,14 +24,14 @@ def _per_city(city_sources: DataFrame, counts: DataFrame, columns) -> DataFrame:
 def orphan_calendar_nights(calendar: DataFrame, clean: DataFrame, city_sources: DataFrame) -> DataFrame:
     """Per city: calendar rows whose listing id has no cleaned listing row in any city.
 
-    A left anti join against the distinct cleaned ids; adaptive execution splits a listing id
-    that holds a large share of the calendar across tasks.
+    Nights are counted per listing before the anti join, so a listing that holds a large share
+    of the calendar reaches it as one row per city.
     """
     ids = clean.select(F.col("id").alias("listing_id")).distinct()
-    orphans = calendar.select("listing_id", "city").join(ids, "listing_id", "left_anti")
-    counts = orphans.groupBy("city").agg(
-        F.count(F.lit(1)).alias("orphan_nights"),
-        F.count_distinct("listing_id").alias("orphan_listings"),
+    nights = calendar.groupBy("city", "listing_id").agg(F.count(F.lit(1)).alias("nights"))
+    counts = nights.join(ids, "listing_id", "left_anti").groupBy("city").agg(
+        F.sum("nights").alias("orphan_nights"),
+        F.count("listing_id").alias("orphan_listings"),
     )
     return _per_city(city_sources, counts, ["orphan_nights", "orphan_listings"])
 
@@ -43,8 +43,9 @@ def calendar_key_duplicates(calendar: DataFrame) -> DataFrame:
     typed = calendar.select("listing_id", parse_date("date").alias("date"), "city").where(
         F.col("date").isNotNull()
     )
+    # Both steps of the distinct count group within the partitions of this one shuffle.
     return (
-        typed.groupBy("listing_id", "date")
+        typed.repartition("listing_id", "date").groupBy("listing_id", "date")
         .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("city").alias("cities"))
         .where(F.col("row_count") > 1)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodgepole.operators import cleaning, enrichment, validation, warehouse
 from lodgepole.operators.loading import Warehouse
-from lodgepole.plans import audits, pipeline, profiles, reports, rules
+from lodgepole.plans import audits, insights, pipeline, profiles, reports, rules
 from lodgepole.plans.inputs import RentalInputs
 from lodgepole.sources import profile_json, tables, workspace
 from lodgepole.streaming import calendar as calendar_stream
@@ -198,7 +198,11 @@ def conform_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.price_rejects(_raw(spark, base_dir))
+    """Write the listing rows that cleaning drops for price to a quarantine table; return what is stored."""
+    path = workspace.new_run_dir(spark, "price_rejects")
+    rejects = cleaning.price_rejects(_raw(spark, base_dir))
+    rejects.write.parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def orphan_calendar_nights(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -405,6 +409,27 @@ def reload_city_append(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataF
     return pipeline.reload_city(w, Warehouse(spark, paths.warehouse), 2)
 
 
+def warehouse_reports(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    """Load every city into a warehouse, then run the standard reports on its stored tables alone."""
+    w = RentalInputs(spark, base_dir)
+    paths = _load_paths(spark, "warehouse_reports")
+    pipeline.multi_city_load(w, paths, run_id="run", as_of=as_of)
+    return insights.warehouse_reports(Warehouse(spark, paths.warehouse))
+
+
+def free_night_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.free_night_runs(RentalInputs(spark, base_dir).calendar)
+
+
+def amenity_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.amenity_prices(RentalInputs(spark, base_dir).clean)
+
+
+def recover_missing_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = RentalInputs(spark, base_dir)
+    return insights.recover_missing_prices(w.listings, w.calendar)
+
+
 def clean_all_cities(spark: SparkSession, base_dir: str, stage_dir: str | None = None) -> DataFrame:
     """Cleaning stage: staged cleaned listings per city, read back."""
     w = RentalInputs(spark, base_dir)

@@ -74,7 +74,8 @@ def city_batches(w: RentalInputs, per_city: bool, run_orders: Sequence[int] | No
 
     With `per_city`, dim_host keeps each host's first row within each city (every city is its
     own batch); otherwise the first row over all the cities in file order (one batch).
-    `run_orders` restricts the batch to those cities before anything is built from them.
+    `run_orders` restricts the batch to those cities before anything is built from them;
+    otherwise rows of cities that the configuration lacks are kept, ordered last.
     """
     order = w.city_sources.select(F.col("city").alias(BATCH_COLUMN), "run_order")
     clean = w.clean_ordered
@@ -92,7 +93,8 @@ def city_batches(w: RentalInputs, per_city: bool, run_orders: Sequence[int] | No
     out = {}
     for name, df in (("dim_listing", listing), ("dim_host", host), ("dim_neighbourhood", nb), ("fact_availability", fact)):
         cols = [f.name for f in warehouse_schema(name).fields]
-        out[name] = df.select(*cols, BATCH_COLUMN).join(order, BATCH_COLUMN, "inner")
+        batch = df.select(*cols, BATCH_COLUMN).join(order, BATCH_COLUMN, "left" if run_orders is None else "inner")
+        out[name] = batch.withColumn("run_order", F.coalesce("run_order", F.lit(warehouse.UNLISTED_RUN_ORDER)))
     return out
 
 
@@ -128,39 +130,27 @@ def _first_host_rows_per_city(clean: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_row_limit(spark: SparkSession, bytes_per_row: int = 64) -> int:
-    """Rows of a small key table that fit the session's broadcast threshold."""
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        limit = int(str(threshold).lower().removesuffix("b"))
-    except ValueError:
-        limit = 10 * 1024 * 1024
-    return max(limit, 0) // bytes_per_row
-
-
-def owned_rows(batch: DataFrame, keys: Sequence[str], broadcast_max_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
+def owned_rows(batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Rows a city-by-city keyed load in run order would insert: rows with a null key part, rows
     whose key only one city has, and rows of the lowest-run-order city holding a shared key
     (all of that city's repeats).
 
-    Only keys shared by several cities can drop rows, and they are usually few. They are found
-    by one aggregation (combined on the map side) and counted; when they fit the broadcast
-    threshold they are broadcast to the rows, so the batch itself is never shuffled; otherwise
-    the join shuffles both sides and adaptive execution splits skewed keys. Returns the rows and
-    the cached shared-key table, which the caller unpersists after writing.
+    Only keys shared by several cities can drop rows, and they are usually few. They are looked
+    for among the rows whose first key part (the listing, host or neighbourhood) several cities
+    have, so a nearly unique key such as the listing night is never grouped as a whole. The
+    shared keys are cached, so Spark knows their size when it chooses how to join them. Returns
+    the rows and the cached table, which the caller unpersists after writing.
     """
     keys = list(keys)
-    shared = (
-        batch.groupBy(*keys)
-        .agg(F.min("run_order").alias("_owner_order"), F.max("run_order").alias("_last_order"))
-        .where(F.col("_owner_order") < F.col("_last_order"))
-        .select(*keys, "_owner_order")
-        .persist()
-    )
-    limit = broadcast_row_limit(batch.sparkSession) if broadcast_max_rows is None else broadcast_max_rows
-    side = F.broadcast(shared) if shared.count() <= limit else shared
+    spread = [F.min("run_order").alias("_owner_order"), F.max("run_order").alias("_last_order")]
+    several = F.col("_owner_order") < F.col("_last_order")
+    candidates = batch
+    if len(keys) > 1:
+        candidates = batch.join(batch.groupBy(keys[0]).agg(*spread).where(several).select(keys[0]), keys[0], "left_semi")
+    shared = candidates.dropna(subset=keys).groupBy(*keys).agg(*spread).where(several).select(*keys, "_owner_order").persist()
+    shared.count()
     kept = (
-        batch.join(side, keys, "left")
+        batch.join(shared, keys, "left")
         .where(F.col("_owner_order").isNull() | (F.col("run_order") == F.col("_owner_order")))
         .drop("_owner_order")
     )
@@ -172,6 +162,7 @@ def owned_rows(batch: DataFrame, keys: Sequence[str], broadcast_max_rows: int |
 
 def star_schema(w: RentalInputs, wh: Warehouse, run_orders: Sequence[int] | None = None) -> DataFrame:
     """Build the four tables from the cities (all by default) as one batch and replace the stored ones."""
+    validation.require_valid_layouts(w.city_sources)
     batches = city_batches(w, per_city=False, run_orders=run_orders)
     rows = [(name, wh.replace(name, batches[name])) for name in WAREHOUSE_TABLES]
     return w.spark.createDataFrame(rows, "table_name string, row_count bigint")
@@ -179,6 +170,7 @@ def star_schema(w: RentalInputs, wh: Warehouse, run_orders: Sequence[int] | None
 
 def append_batch(w: RentalInputs, wh: Warehouse, batches: dict[str, DataFrame]) -> DataFrame:
     """Keyed append of one batch to each stored table: rows_before, rows_added, rows_after."""
+    validation.require_valid_layouts(w.city_sources)
     rows = []
     for name in WAREHOUSE_TABLES:
         before = wh.row_count(name)
@@ -200,6 +192,7 @@ def clean_all_cities(w: RentalInputs, stage_dir: str, fmt: str = "parquet") -> D
     review rates) is written beside the outputs in ``_cleaning_audit``, a folder Spark's
     readers skip; read it with `read_cleaning_audit`.
     """
+    validation.require_valid_layouts(w.city_sources)
     cities = [r["city"] for r in w.city_sources.select("city").collect()]
     staging.write_city_partitions(w.clean, stage_dir, CLEAN_LISTINGS_SCHEMA, cities, fmt=fmt)
     audit = cleaning.cleaning_audit(w.listings, w.city_sources)

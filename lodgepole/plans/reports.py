@@ -85,16 +85,16 @@ def superhost_price_comparison_literal(dim_listing: DataFrame, dim_host: DataFra
 
 
 def approx_superhost_listing_count(
-    dim_listing: DataFrame, dim_host: DataFrame, fact: DataFrame, rsd: float = 0.01
+    dim_listing: DataFrame, dim_host: DataFrame, fact: DataFrame, log2_registers: int = 14
 ) -> DataFrame:
-    """The superhost comparison with HyperLogLog++ distinct listing counts.
+    """The superhost comparison with approximate distinct listing counts.
 
-    The sketch is merged across tasks instead of shuffling every distinct id, and at this
-    precision small counts come out exact.
+    HyperLogLog sketches are merged across tasks instead of shuffling every distinct id. The
+    sketch keeps small sets as they are, so counts below a hundred are exact.
     """
     j = listing_nights(dim_listing, fact).join(dim_host.select("host_id", "is_superhost"), "host_id", "inner")
     return j.groupBy("is_superhost").agg(
-        F.approx_count_distinct("id", rsd).alias("listing_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", log2_registers)).alias("listing_count"),
         _avg_price().alias("avg_price"),
     )
 

@@ -65,15 +65,18 @@ def _typed(column: str, typ: str, present: set[str]):
     if typ == "double":
         value = text.try_cast("double")
         return F.when(~F.isnan(value), value).alias(column)
-    return text.try_cast(typ).alias(column)
+    # Whole numbers may be written 2.0; dropping the zeros as text keeps 19-digit ids exact.
+    return F.regexp_replace(text, r"^\s*([+-]?\d+)\.0*\s*$", "$1").try_cast(typ).alias(column)
 
 
-def read_listings_csv(spark: SparkSession, files: Sequence[tuple[str, str]]) -> DataFrame:
+def read_listings_csv(spark: SparkSession, files: Sequence[tuple[str, str]], root: str = "") -> DataFrame:
     """Raw listings of (city, path) files, in the landed schema: raw columns typed, columns a
-    file lacks null, plus city, source_file, line_no and layout (the header width)."""
+    file lacks null, plus city, source_file, line_no and layout (the header width).
+
+    source_file is the path as given; `root` is put before it to open the file."""
     frames = []
     for city, path in files:
-        raw = _scan(spark, path, multi_line=True)
+        raw = _scan(spark, root + path, multi_line=True)
         present = set(raw.columns)
         frames.append(
             raw.withColumn("line_no", F.monotonically_increasing_id()).select(
@@ -87,12 +90,12 @@ def read_listings_csv(spark: SparkSession, files: Sequence[tuple[str, str]]) ->
     return _union(spark, frames, RAW_LISTING_FIELDS + (("city", "string"), ("source_file", "string"), ("line_no", "bigint"), ("layout", "int")))
 
 
-def read_calendar_csv(spark: SparkSession, files: Sequence[tuple[str, str]]) -> DataFrame:
+def read_calendar_csv(spark: SparkSession, files: Sequence[tuple[str, str]], root: str = "") -> DataFrame:
     """Raw calendar nights of (city, path) files, columns picked by name."""
     fields = [(f.name, f.dataType.simpleString()) for f in RAW_CALENDAR_SCHEMA.fields if f.name not in ("city", "source_file")]
     frames = []
     for city, path in files:
-        raw = _scan(spark, path, multi_line=False)
+        raw = _scan(spark, root + path, multi_line=False)
         present = set(raw.columns)
         frames.append(
             raw.select(*[_typed(c, t, present) for c, t in fields], F.lit(city).alias("city"), F.lit(path).alias("source_file"))
@@ -100,11 +103,11 @@ def read_calendar_csv(spark: SparkSession, files: Sequence[tuple[str, str]]) ->
     return _union(spark, frames, fields + [("city", "string"), ("source_file", "string")])
 
 
-def read_neighbourhoods_csv(spark: SparkSession, files: Sequence[tuple[str, str]]) -> DataFrame:
+def read_neighbourhoods_csv(spark: SparkSession, files: Sequence[tuple[str, str]], root: str = "") -> DataFrame:
     """Neighbourhood lists of (city, path) files, tagged with the city; the all-empty line stays."""
     frames = []
     for city, path in files:
-        raw = _scan(spark, path, multi_line=False)
+        raw = _scan(spark, root + path, multi_line=False)
         present = set(raw.columns)
         frames.append(
             raw.select(
@@ -138,12 +141,12 @@ def land_city_files(spark: SparkSession, city_sources: DataFrame, root: str, out
     from lodgepole.sources import tables
 
     config = city_sources.select("city", "listings_file", "calendar_file", "neighbourhoods_file").collect()
-    base = root.rstrip("/")
+    base = root.rstrip("/") + "/"
     inputs = {
-        tables.LISTINGS_TABLE: read_listings_csv(spark, [(r["city"], f"{base}/{r['listings_file']}") for r in config]),
-        tables.CALENDAR_TABLE: read_calendar_csv(spark, [(r["city"], f"{base}/{r['calendar_file']}") for r in config]),
+        tables.LISTINGS_TABLE: read_listings_csv(spark, [(r["city"], r["listings_file"]) for r in config], base),
+        tables.CALENDAR_TABLE: read_calendar_csv(spark, [(r["city"], r["calendar_file"]) for r in config], base),
         tables.NEIGHBOURHOODS_TABLE: read_neighbourhoods_csv(
-            spark, [(r["city"], f"{base}/{r['neighbourhoods_file']}") for r in config]
+            spark, [(r["city"], r["neighbourhoods_file"]) for r in config], base
         ),
         tables.CITY_SOURCES_TABLE: city_sources,
     }

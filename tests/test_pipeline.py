@@ -100,14 +100,39 @@ def test_bad_layout_fails_before_any_write(spark, small_dir, scratch):
         del LAYOUT_MISSING_COLUMNS[61]
 
 
-def test_shared_keys_broadcast_or_shuffled_give_the_same_rows(spark, small_dir):
-    w = RentalInputs(spark, small_dir)
-    batch = pipeline.city_batches(w, per_city=True)["fact_availability"]
-    broadcast_rows, a = pipeline.owned_rows(batch, ["listing_id", "date"])
-    shuffled_rows, b = pipeline.owned_rows(batch, ["listing_id", "date"], broadcast_max_rows=0)
+def test_only_nights_of_shared_listings_decide_ownership(spark):
+    rows = [(1, "d1", 1), (1, "d1", 1), (1, "d1", 2), (1, "d2", 2), (2, "d1", 2), (None, "d1", 2), (3, None, 1), (3, None, 2)]
+    batch = spark.createDataFrame(rows, "listing_id long, date string, run_order int")
+    kept, shared = pipeline.owned_rows(batch, ["listing_id", "date"])
     try:
-        assert "BroadcastHashJoin" in broadcast_rows._jdf.queryExecution().executedPlan().toString()
-        assert rows_of(broadcast_rows) == rows_of(shuffled_rows)
+        assert rows_of(shared) == [(1, "d1", 1)]
+        assert rows_of(kept.select("listing_id", "date", "run_order")) == rows_of(spark.createDataFrame([r for r in rows if r != (1, "d1", 2)], batch.schema))
     finally:
-        a.unpersist()
-        b.unpersist()
+        shared.unpersist()
+
+
+def _inputs(w, **tables):
+    """The inputs with some of their tables exchanged."""
+    for name, df in tables.items():
+        w.__dict__[name] = df
+    return w
+
+
+def test_rows_of_a_city_missing_from_the_configuration_are_stored(spark, small_dir, scratch):
+    full = RentalInputs(spark, small_dir)
+    want = {n: b.count() for n, b in pipeline.city_batches(full, per_city=False).items()}
+    w = _inputs(RentalInputs(spark, small_dir), city_sources=full.city_sources.where("run_order <> 3"))
+    stored = {r["table_name"]: r["row_count"] for r in pipeline.star_schema(w, Warehouse(spark, scratch)).collect()}
+    assert stored == want
+
+
+def test_a_warehouse_without_rows_is_registered_with_its_types(spark, small_dir, scratch):
+    w = RentalInputs(spark, small_dir)
+    wh = Warehouse(spark, scratch)
+    for name, batch in pipeline.city_batches(w, per_city=False).items():
+        wh.replace(name, batch.limit(0))
+    wh.register("no_rows")
+    for name in WAREHOUSE_TABLES:
+        table = spark.table(f"no_rows.{name}")
+        assert table.count() == 0 and [f.dataType for f in table.schema][:-1] == [f.dataType for f in wh.schemas[name]]
+    spark.sql("DROP DATABASE no_rows CASCADE")
