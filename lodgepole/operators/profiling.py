@@ -11,10 +11,9 @@ does not grow with the number of columns or datasets:
 
 * counts and statistics: one wide aggregation grouped by dataset, partially aggregated on the
   map side, then unpivoted to one row per (dataset, column);
-* duplicates: one aggregation grouped by the whole row;
-* samples: the text columns are unpivoted to (dataset, column, value), reduced to each value's
-  first position, and the first k per (dataset, column) kept with ``row_number() <= k``, which
-  Spark limits per task before its shuffle.
+* duplicates: one aggregation grouped by a digest of the whole row;
+* samples: the text columns are unpivoted to (dataset, column, value); the position up to which
+  the first k values lie is found from hashes, and only texts up to there are compared.
 """
 
 from __future__ import annotations
@@ -125,21 +124,14 @@ def column_kinds(stats: DataFrame) -> Column:
 def duplicate_counts(df: DataFrame, columns: Sequence[str], dataset: str = "dataset") -> DataFrame:
     """Per dataset: rows equal in every listed column to an earlier row (nulls equal).
 
-    Exact, without shuffling whole rows: rows are first counted per 64-bit hash of the row
-    (map-side combined, so only (dataset, hash, count) pairs move). Only rows whose hash occurs
-    more than once can be duplicates; those alone are grouped by their full values, so a hash
-    collision between different rows cannot inflate the count.
+    Rows are counted by the SHA-256 digest of their columns, so the shuffle carries 32 bytes for
+    each distinct row, however long its texts are. Two different rows would need equal digests to
+    be taken for duplicates.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in columns])
-    hashed = df.select(F.col(dataset).alias("dataset"), row_hash.alias("_h"), *columns)
-    repeated = (
-        hashed.groupBy("dataset", "_h")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select("dataset", "_h")
-    )
-    candidates = hashed.join(repeated, ["dataset", "_h"], "left_semi")
-    groups = candidates.groupBy("dataset", "_h", *columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Adding zero turns -0.0 into 0.0, which are equal.
+    values = [F.col(c) + F.lit(0.0) if _type_class(df.schema[c].dataType) == "double" else F.col(c) for c in columns]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*[v.alias(c) for v, c in zip(values, columns)])), 256))
+    groups = df.groupBy(F.col(dataset).alias("dataset"), digest.alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
     return groups.groupBy("dataset").agg(F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_count"))
 
 
@@ -151,7 +143,11 @@ def string_samples(
     k: int = SAMPLE_SIZE,
 ) -> DataFrame:
     """Per (dataset, text column): the first k distinct non-null values in `order`, as rows
-    (dataset, column_name, sample_rank, value)."""
+    (dataset, column_name, sample_rank, value).
+
+    The position of the k-th distinct hash is found first, and only texts up to there are compared,
+    so long texts are not shuffled. Equal hashes of different texts only move that position back.
+    """
     text_cols = [c for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
     if not text_cols:
         return df.sparkSession.createDataFrame([], "dataset string, column_name string, sample_rank int, value string")
@@ -163,8 +159,14 @@ def string_samples(
         .unpivot(["dataset", "_pos"], text_cols, "column_name", "value")
         .where(F.col("value").isNotNull())
     )
-    first = long.groupBy("dataset", "column_name", "value").agg(F.min("_pos").alias("_first"))
-    w = Window.partitionBy("dataset", "column_name").orderBy("_first", "value")
+    column = ["dataset", "column_name"]
+    hashes = long.groupBy(*column, F.xxhash64("value").alias("_hash")).agg(F.min("_pos").alias("_first"))
+    place = F.row_number().over(Window.partitionBy(*column).orderBy("_first"))
+    last = hashes.withColumn("_place", place).where(F.col("_place") <= k).groupBy(*column).agg(F.max("_first").alias("_last"))
+    # One row per dataset and text column, so the broadcast does not grow with the data.
+    near = long.join(F.broadcast(last), column).where(F.col("_pos") <= F.col("_last"))
+    first = near.groupBy(*column, "value").agg(F.min("_pos").alias("_first"))
+    w = Window.partitionBy(*column).orderBy("_first", "value")
     return (
         first.withColumn("sample_rank", F.row_number().over(w))
         .where(F.col("sample_rank") <= k)

@@ -35,7 +35,7 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def dim_listing(clean: DataFrame) -> DataFrame:
-    """Listing dimension from cleaned listings; the layout decides bathrooms and neighbourhood."""
+    """Listing dimension from cleaned listings; the file's columns decide bathrooms and neighbourhood."""
     return conform_schema(
         clean.select(
             "id",
@@ -43,8 +43,8 @@ def dim_listing(clean: DataFrame) -> DataFrame:
             "room_type",
             "property_type",
             "bedrooms",
-            extract_bathrooms().alias("bathrooms"),
-            resolve_neighbourhood().alias("neighbourhood"),
+            extract_bathrooms(clean).alias("bathrooms"),
+            resolve_neighbourhood(clean).alias("neighbourhood"),
             "host_id",
             "city",
         ),

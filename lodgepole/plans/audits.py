@@ -75,7 +75,7 @@ def neighbourhood_coverage(clean: DataFrame, neighbourhoods: DataFrame, city_sou
         .select("city", "neighbourhood")
         .distinct()
     )
-    listed = clean.select("city", resolve_neighbourhood().alias("neighbourhood"))
+    listed = clean.select("city", resolve_neighbourhood(clean).alias("neighbourhood"))
     unmatched = listed.join(known, ["city", "neighbourhood"], "left_anti")
     counts = unmatched.groupBy("city").agg(
         F.count(F.lit(1)).alias("unmatched_rows"),

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from lodgepole.operators import cleaning, enrichment, validation, warehouse
 from lodgepole.operators.loading import Warehouse
-from lodgepole.plans import audits, insights, pipeline, profiles, reports, rules
+from lodgepole.plans import audits, insights, pipeline, profiles, reports, rules, snapshot_load
 from lodgepole.plans.inputs import RentalInputs
-from lodgepole.sources import profile_json, tables, workspace
+from lodgepole.sources import profile_json, snapshots, tables, workspace
 from lodgepole.streaming import calendar as calendar_stream
 from lodgepole.streaming import listings as listings_stream
 
@@ -110,7 +110,8 @@ def flag_valid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_bathrooms(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rules.bathrooms_rule(_raw(spark, base_dir))
+    w = RentalInputs(spark, base_dir)
+    return rules.bathrooms_rule(w.with_headers(w.raw_listings))
 
 
 def parse_flags(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,7 +123,8 @@ def parse_percent(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resolve_optional_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rules.neighbourhood_rule(RentalInputs(spark, base_dir).listings)
+    w = RentalInputs(spark, base_dir)
+    return rules.neighbourhood_rule(w.with_headers(w.listings))
 
 
 def price_per_bedroom(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -409,6 +411,20 @@ def reload_city_append(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataF
     return pipeline.reload_city(w, Warehouse(spark, paths.warehouse), 2)
 
 
+def land_city_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land every raw snapshot file in the table city_files; the landed listings."""
+    landed = workspace.new_run_dir(spark, "landed")
+    snapshots.land_files(tables.read_table(spark, base_dir, "city_files"), landed)
+    return tables.read_table(spark, landed, tables.LISTINGS_TABLE)
+
+
+def load_city_files(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+    """Land the raw snapshot files in city_files and load their cities; each city's outcome."""
+    files = tables.read_table(spark, base_dir, "city_files")
+    landed = workspace.new_run_dir(spark, "landed")
+    return snapshot_load.load_snapshot_files(files, landed, _load_paths(spark, "load_city_files"), "run", as_of)
+
+
 def warehouse_reports(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
     """Load every city into a warehouse, then run the standard reports on its stored tables alone."""
     w = RentalInputs(spark, base_dir)

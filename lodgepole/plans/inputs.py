@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgepole.operators import cleaning, warehouse
+from lodgepole.schemas import MISSING_COLUMNS
 from lodgepole.sources import tables
 
 
@@ -17,10 +19,18 @@ class RentalInputs:
 
     spark: SparkSession
     base_dir: str
+    cities: Sequence[str] | None = None  # restricts the configuration; all cities by default
 
     @cached_property
     def city_sources(self) -> DataFrame:
-        return tables.read_city_sources(self.spark, self.base_dir)
+        config = tables.read_city_sources(self.spark, self.base_dir)
+        return config if self.cities is None else config.where(config.city.isin(list(self.cities)))
+
+    def with_headers(self, listings: DataFrame) -> DataFrame:
+        """`listings` with the columns each row's file lacks, where the configuration names them."""
+        if MISSING_COLUMNS not in self.city_sources.columns:
+            return listings
+        return listings.join(self.city_sources.select("city", MISSING_COLUMNS), "city", "left")
 
     @cached_property
     def raw_listings(self) -> DataFrame:
@@ -42,7 +52,7 @@ class RentalInputs:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.clean_listings(self.listings)
+        return self.with_headers(cleaning.clean_listings(self.listings))
 
     @cached_property
     def clean_ordered(self) -> DataFrame:

@@ -228,6 +228,10 @@ class LoadPaths:
     def ledger(self) -> str:
         return f"{self.warehouse.rstrip('/')}/_load_ledger"
 
+    @property
+    def outcomes(self) -> str:
+        return f"{self.warehouse.rstrip('/')}/_city_outcomes"
+
 
 def ensure_ledger(spark: SparkSession, paths: LoadPaths) -> None:
     """Create the ledger folder if it is missing (an empty append leaves an existing one as is)."""

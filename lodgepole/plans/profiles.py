@@ -7,30 +7,23 @@ per column, with row_count 0 and null rates, stats and samples.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgepole.operators.normalisation import absent_columns
 from lodgepole.operators.profiling import PROFILE_COLUMNS, column_kinds, column_stats, duplicate_counts, profile, string_samples
-from lodgepole.schemas import LAYOUT_MISSING_COLUMNS, RAW_LISTING_COLUMNS, layout_columns
+from lodgepole.schemas import RAW_LISTING_COLUMNS
 
 RAW_SUFFIX = "_raw"
 ALL_RAW_DATASET = "listings_raw"
 
 
-def layout_columns_expr(layout: str = "layout", extra: tuple[str, ...] = ()) -> Column:
-    """Array of the raw column names a file of this layout has, plus `extra`."""
-    by_layout = F.create_map(
-        *[x for lay in LAYOUT_MISSING_COLUMNS for x in (F.lit(lay), F.array(*[F.lit(c) for c in layout_columns(lay) + extra]))]
-    )
-    every = F.array(*[F.lit(c) for c in RAW_LISTING_COLUMNS + extra])
-    return F.coalesce(F.try_element_at(by_layout, F.col(layout)), every)
-
-
 def city_dataset_columns(city_sources: DataFrame, suffix: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """(dataset, column_name, ordinal) for every configured city, from its layout."""
+    """(dataset, column_name, ordinal) for every configured city, from its file's columns."""
+    lacking = absent_columns(city_sources)
     return city_sources.select(
         F.concat(F.col("city"), F.lit(suffix)).alias("dataset"),
-        F.posexplode(layout_columns_expr("layout", extra)).alias("ordinal", "column_name"),
+        F.posexplode(F.filter(F.array(*map(F.lit, RAW_LISTING_COLUMNS + extra)), lambda c: ~F.array_contains(lacking, c))).alias("ordinal", "column_name"),
     ).select("dataset", "column_name", F.col("ordinal").cast("int").alias("ordinal"))
 
 

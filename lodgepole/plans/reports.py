@@ -204,7 +204,7 @@ def price_per_bedroom_by_neighbourhood(enriched: DataFrame) -> DataFrame:
     from lodgepole.operators.normalisation import resolve_neighbourhood
 
     return (
-        enriched.select("city", resolve_neighbourhood().alias("neighbourhood"), "price", "price_per_bedroom")
+        enriched.select("city", resolve_neighbourhood(enriched).alias("neighbourhood"), "price", "price_per_bedroom")
         .groupBy("city", "neighbourhood")
         .agg(
             F.count(F.lit(1)).alias("listings"),

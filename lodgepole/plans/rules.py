@@ -57,7 +57,7 @@ def validity_rule(raw: DataFrame) -> DataFrame:
 
 
 def bathrooms_rule(raw: DataFrame) -> DataFrame:
-    return raw.select("source_file", "line_no", "layout", extract_bathrooms().alias("bathrooms"))
+    return raw.select("source_file", "line_no", "layout", extract_bathrooms(raw).alias("bathrooms"))
 
 
 def flag_rule(raw: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def percent_rule(raw: DataFrame) -> DataFrame:
 
 def neighbourhood_rule(listings: DataFrame) -> DataFrame:
     return listings.select(
-        "source_file", "line_no", resolve_neighbourhood().alias("neighbourhood"), "property_type"
+        "source_file", "line_no", resolve_neighbourhood(listings).alias("neighbourhood"), "property_type"
     )
 
 

@@ -79,6 +79,9 @@ LAYOUT_MISSING_COLUMNS: dict[int, tuple[str, ...]] = {
     90: (),
 }
 
+# Configuration column naming the raw columns a city's file lacks, when its header was read.
+MISSING_COLUMNS = "missing_columns"
+
 # Columns the cleaning and warehouse steps need, in the order they are reported when absent.
 REQUIRED_LISTING_COLUMNS: tuple[str, ...] = (
     "id", "name", "price", "room_type", "bedrooms", "last_review", "reviews_per_month",
@@ -90,17 +93,6 @@ OPTIONAL_LISTING_COLUMNS: tuple[str, ...] = (
 )
 
 
-def layout_columns(layout: int) -> tuple[str, ...]:
-    """Raw listings columns that a file of the given header width has, in file order."""
-    missing = set(LAYOUT_MISSING_COLUMNS.get(int(layout), ()))
-    return tuple(c for c in RAW_LISTING_COLUMNS if c not in missing)
-
-
-def layout_has(layout: int, column: str) -> bool:
-    """Whether files of this layout carry `column` at all."""
-    return column in layout_columns(layout)
-
-
 _TYPES = {
     "bigint": T.LongType(),
     "int": T.IntegerType(),

@@ -18,12 +18,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgepole.functions.parsing import null_if_token
-from lodgepole.schemas import RAW_CALENDAR_SCHEMA, RAW_LISTING_FIELDS, RAW_NEIGHBOURHOODS_SCHEMA
+from lodgepole.schemas import MISSING_COLUMNS, RAW_CALENDAR_SCHEMA, RAW_LISTING_COLUMNS, RAW_LISTING_FIELDS, RAW_NEIGHBOURHOODS_SCHEMA
 
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "enforceSchema": "false", "encoding": "UTF-8"}
 
@@ -57,8 +57,11 @@ def _scan(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
 
 
 def _typed(column: str, typ: str, present: set[str]):
-    if column not in present:
-        return F.lit(None).cast(typ).alias(column)
+    return typed_text(column, typ) if column in present else F.lit(None).cast(typ).alias(column)
+
+
+def typed_text(column: str, typ: str) -> Column:
+    """A text column of a raw file as a value of its type; null tokens and other text become null."""
     text = null_if_token(F.col(column))
     if typ == "string":
         return text.alias(column)
@@ -134,7 +137,8 @@ _TYPES = {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleTy
 
 def land_city_files(spark: SparkSession, city_sources: DataFrame, root: str, out_dir: str) -> dict[str, int]:
     """Read every configured city's listings, calendar and neighbourhood files (paths relative to
-    `root`) and write them as the landed Parquet tables under `out_dir`; returns row counts.
+    `root`) and write them as the landed Parquet tables under `out_dir`; returns row counts. The
+    landed configuration also names the columns that each listings file lacks.
 
     The configuration has one row per city, so reading it on the driver is bounded.
     """
@@ -142,13 +146,18 @@ def land_city_files(spark: SparkSession, city_sources: DataFrame, root: str, out
 
     config = city_sources.select("city", "listings_file", "calendar_file", "neighbourhoods_file").collect()
     base = root.rstrip("/") + "/"
+    missing = []
+    for r in config:
+        header = set(read_header(spark, base + r["listings_file"]))
+        missing.append((r["city"], [c for c in RAW_LISTING_COLUMNS if c not in header]))
+    headers = spark.createDataFrame(missing, f"city string, {MISSING_COLUMNS} array<string>")
     inputs = {
         tables.LISTINGS_TABLE: read_listings_csv(spark, [(r["city"], r["listings_file"]) for r in config], base),
         tables.CALENDAR_TABLE: read_calendar_csv(spark, [(r["city"], r["calendar_file"]) for r in config], base),
         tables.NEIGHBOURHOODS_TABLE: read_neighbourhoods_csv(
             spark, [(r["city"], r["neighbourhoods_file"]) for r in config], base
         ),
-        tables.CITY_SOURCES_TABLE: city_sources,
+        tables.CITY_SOURCES_TABLE: city_sources.join(headers, "city"),
     }
     counts = {}
     for name, df in inputs.items():

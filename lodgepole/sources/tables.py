@@ -16,6 +16,7 @@ from lodgepole.functions.parsing import null_if_token
 from lodgepole.schemas import (
     CITY_SOURCES_SCHEMA,
     LANDING_COLUMNS,
+    MISSING_COLUMNS,
     RAW_LISTING_COLUMNS,
 )
 
@@ -54,9 +55,10 @@ def nullify_tokens(df: DataFrame, columns=None) -> DataFrame:
 
 
 def read_city_sources(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The run configuration: one row per city with its run order, snapshot date and layout."""
+    """The run configuration: one row per city with its run order, snapshot date and layout, and
+    the columns its listings lack where the landing job recorded them."""
     df = read_table(spark, base_dir, CITY_SOURCES_TABLE)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CITY_SOURCES_SCHEMA.fields])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CITY_SOURCES_SCHEMA.fields], *[c for c in df.columns if c == MISSING_COLUMNS])
 
 
 def scan_listings(spark: SparkSession, base_dir: str) -> DataFrame:

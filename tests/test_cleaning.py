@@ -73,7 +73,7 @@ def test_layout_decides_bathrooms_and_neighbourhood(spark):
         dict(layout=79, bathrooms=None, bathrooms_text="2 baths", neighbourhood="Raw", neighbourhood_cleansed=None),
         dict(layout=90, bathrooms=0.0, bathrooms_text="0 baths", neighbourhood_cleansed="Clean"),
     ])
-    out = df.select(normalisation.extract_bathrooms().alias("b"), normalisation.resolve_neighbourhood().alias("n")).collect()
+    out = df.select(normalisation.extract_bathrooms(df).alias("b"), normalisation.resolve_neighbourhood(df).alias("n")).collect()
     assert [r["b"] for r in out] == [1.5, None, None, None, None, 0.0]
     assert [r["n"] for r in out] == ["Raw", None, "Raw", None, None, "Clean"]
 
