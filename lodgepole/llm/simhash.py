@@ -48,18 +48,18 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(majority.view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, simhash) for every row of `docs(doc_id, text)`; simhash holds the bits as a long."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, ids: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns `ids` and simhash for every row of `docs`; simhash holds the text's bits as a long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 values = [fingerprint(t, shingle_words) for t in utf8_column(part.column("text"))]
                 signed = np.array(values, np.uint64).view(np.int64)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(signed)], ["doc_id", "simhash"])
+                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in ids), pa.array(signed)], [*ids, "simhash"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, simhash long")
+    return docs.select(*(F.col(i).cast("long") for i in ids), F.col("text").cast("string")).mapInArrow(
+        run, ", ".join(f"{i} long" for i in (*ids, "simhash")))
 
 
 def _ball(value: Column, radius: int) -> Column:
@@ -87,6 +87,12 @@ def near_links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     )
 
 
+def _with_roots(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """`distinct` with root, a fingerprint that stands for all those linked to each other."""
+    roots = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "simhash")
+    return distinct.join(roots, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Give every document the group of near copies it belongs to.
 
@@ -99,9 +105,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     """
     prints = materialise(fingerprints(docs, shingle_words), "simhash-fingerprints")
     distinct = materialise(prints.groupBy("simhash").agg(F.min("doc_id").alias("first_doc")), "simhash-distinct")
-    roots = connected_components(near_links(distinct, max_bits))
-    rooted = distinct.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left").select(
-        "simhash", F.coalesce("root", "simhash").alias("root"), "first_doc")
+    rooted = _with_roots(distinct, max_bits)
     smallest = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     # Written so that the last join meets a plain table: a fingerprint shared by very many
     # documents can then be split over tasks.
@@ -110,12 +114,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of `docs` without near copies: of each group, the smallest doc_id stays.
+    """The rows of `docs` without near copies: of each group, one row with the smallest doc_id stays.
 
-    Rows that repeat a kept doc_id are reduced to one.
+    Rows count by their texts alone: different texts stay even if they share a doc_id or have none.
+    A row without doc_id stands for its group only if no other row has one.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    rows = docs.join(kept.alias("k"), docs["doc_id"].eqNullSafe(F.col("k.doc_id")), "left_semi")
-    repeated = groups.groupBy("doc_id").count().where("count > 1")
-    return rows if repeated.isEmpty() else rows.dropDuplicates(["doc_id"])
+    # Written with a key for each row, as ids may be missing or repeated.
+    keyed = materialise(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "simhash-rows")
+    prints = fingerprints(keyed.select("key", "row.doc_id", "row.text"), shingle_words, ("key", "doc_id"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key"))
+    distinct = materialise(prints.groupBy("simhash").agg(first.alias("first")), "simhash-distinct")
+    kept = _with_roots(distinct, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.key")
+    return keyed.join(kept, "key", "left_semi").select("row.*")
