@@ -36,8 +36,8 @@ def utf8_column(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(binary).to_pylist()]
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a record batch so that each piece holds about TEXT_SLICE_BYTES of text.
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = TEXT_SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a record batch so that each piece holds about `size` bytes of text.
 
     Very long texts then never meet in one working set; no row is dropped or shortened.
     """
@@ -45,7 +45,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
         return
     values = batch.column(column)
     mean = max(1, values.nbytes // batch.num_rows)
-    rows = max(1, TEXT_SLICE_BYTES // mean)
+    rows = max(1, size // mean)
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)
 

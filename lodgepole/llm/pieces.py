@@ -14,16 +14,21 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgepole.llm.common import text_slices
+
 SPACE = "▁"
 # No piece spans a line end or continues over a space, so these parts are encoded one by one.
 PART = re.compile(r"\n| *[^ \n]+| +")
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 18
+SLICE_BYTES = 4 << 20
+KEPT_PARTS = 1 << 19  # encoded words that are kept for the texts that follow
 MEMO = 1 << 21
 NONE, UNKNOWN = -1, 0
 
@@ -148,6 +153,10 @@ class Encoder:
         self.bytes_of = [t.replace(SPACE, " ").encode() for t in pieces.texts]
         for value, i in enumerate(pieces.byte_ids):
             self.bytes_of[i] = bytes([value])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.seen, self.kept_ids, self.kept_counts = Numbered(), np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def _joined(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """When two adjacent pieces would merge; infinity if never."""
@@ -248,30 +257,34 @@ class Encoder:
         return ids, np.bincount(rows, minlength=len(parts))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of all texts one after another, and the number of ids of each text."""
-        seen = Numbered()
-        used, counts = [], np.zeros(len(texts), np.int64)
-        for k, text in enumerate(texts):
+        """Piece ids of all texts one after another, and the number of ids of each text.
+
+        Words are encoded when they first appear and kept for later calls, up to a bounded number.
+        """
+        if len(self.seen) > KEPT_PARTS:
+            self._forget()
+        known, used = len(self.seen), []
+        for text in texts:
             parts = PART.findall(" " + text) if text else []
-            used.append(np.fromiter(map(seen.__getitem__, parts), np.int64, len(parts)))
-        all_ids, all_counts, held, size = [], [], [], 0
-        for part in seen:
+            used.append(np.fromiter(map(self.seen.__getitem__, parts), np.int32, len(parts)))
+        all_ids, all_counts, held, size = [self.kept_ids], [self.kept_counts], [], 0
+
+        def finish() -> None:
+            ids, found = self.encode_parts(held)
+            all_ids.append(ids.astype(np.int32))
+            all_counts.append(found)
+
+        for part in islice(self.seen, known, None):
             held.append(part.replace(" ", SPACE).replace("\0", "�"))
             size += len(part) + 1
             if size > BLOCK_CHARS:
-                ids, found = self.encode_parts(held)
-                all_ids.append(ids)
-                all_counts.append(found)
+                finish()
                 held, size = [], 0
         if held:
-            ids, found = self.encode_parts(held)
-            all_ids.append(ids)
-            all_counts.append(found)
-        if not all_ids:
-            return np.zeros(0, np.int32), counts
-        ids, found = np.concatenate(all_ids).astype(np.int32), np.concatenate(all_counts)
-        firsts = np.cumsum(found) - found
-        out = []
+            finish()
+        self.kept_ids, self.kept_counts = ids, found = np.concatenate(all_ids), np.concatenate(all_counts)
+        firsts, counts = np.cumsum(found) - found, np.zeros(len(texts), np.int64)
+        out = [np.zeros(0, np.int32)]
         for k, parts in enumerate(used):
             n = found[parts]
             counts[k] = n.sum()
@@ -297,14 +310,15 @@ def tokenise(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Pieces(*shared.value))
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids, counts = encoder.encode(texts)
-            ends = np.cumsum(counts)
-            restored = [encoder.decode(ids[end - n : end]) == text for text, end, n in zip(texts, ends, counts, strict=True)]
-            offsets = pa.array(np.concatenate([[0], ends]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts), pa.ListArray.from_arrays(offsets, pa.array(ids)), pa.array(restored, pa.bool_())],
-                ["doc_id", "n_tokens", "tokens", "restored"])
+            for piece in text_slices(batch, size=SLICE_BYTES):
+                texts = [t or "" for t in piece.column("text").to_pylist()]
+                ids, counts = encoder.encode(texts)
+                ends = np.cumsum(counts)
+                restored = [encoder.decode(ids[end - n : end]) == text for text, end, n in zip(texts, ends, counts, strict=True)]
+                offsets = pa.array(np.concatenate([[0], ends]).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column("doc_id"), pa.array(counts), pa.ListArray.from_arrays(offsets, pa.array(ids)), pa.array(restored, pa.bool_())],
+                    ["doc_id", "n_tokens", "tokens", "restored"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, n_tokens long, tokens array<int>, restored boolean")
