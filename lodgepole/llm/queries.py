@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgepole.llm import decontamination, language_model, line_dedup, main_text, pieces, quality, secrets, simhash, top_k, warc
+from lodgepole.llm import byte_dedup, decontamination, language_model, line_dedup, main_text, pieces, quality, secrets, simhash, top_k, warc
 from lodgepole.llm.common import crc_remainder, read_table
 from lodgepole.sources.workspace import new_run_dir
 
@@ -64,6 +64,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def deduplicated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without the 400-byte strings that occur more than once."""
+    found = byte_dedup.repeated_spans(read_table(spark, folder, "documents"), length=400)
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 highest inner products of every hundredth embedding among all others."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", top_k.quantised(F.col("embedding"), 1024).alias("vector"))
