@@ -6,11 +6,13 @@ and whole texts, and returns one row per input row unless it says otherwise.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgepole.llm import byte_dedup, decontamination, language_model, line_dedup, main_text, pieces, quality, secrets, simhash, top_k, warc
-from lodgepole.llm.common import crc_remainder, read_table
+from lodgepole.llm import byte_dedup, decontamination, language_model, line_dedup, main_text, pieces, quality, secrets, simhash, top_k, vector_codes, warc, whitening
+from lodgepole.llm.common import crc_remainder, materialise, read_table
 from lodgepole.sources.workspace import new_run_dir
 
 KEEP_SCORE = 0.3
@@ -78,6 +80,24 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_k.top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """An 8-part code for every embedding, with its error and that of all embeddings of its label."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "label", top_k.quantised(F.col("embedding"), 4096).alias("vector"))
+    coded, codebooks = vector_codes.compress(vectors, parts=8, entries=16, rounds=6)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = materialise(coded.select("vec_id", "label", "code", "error"), "embedding-codes")
+    errors = materialise(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    code = F.array_join(F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "")
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading principal components, scaled to unit variance."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", top_k.quantised(F.col("embedding"), 256).alias("vector"))
+    return whitening.whiten(vectors, components=4).withColumn("deviation", F.col("deviation").cast("long"))
+
+
 def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece tokens of every document, checked by decoding them."""
     return pieces.tokenise(read_table(spark, folder, "documents"))
