@@ -43,7 +43,7 @@ COVERS = {
     57: (0, 1, 3, 13, 32, 36, 43, 52),
     133: (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109),
 }
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 GROUP_BYTES = 64 << 20
 RANGE_NAMES = 4 << 20  # at most about so many names are sorted by one task
 STEP = 1 << 19
