@@ -1,28 +1,40 @@
 """Loading warehouse tables: replace, keyed append, and append of everything.
 
-A warehouse is a folder of Parquet tables, one per name, each partitioned by ``load_city`` (the
-city whose files loaded the row). Rows are always bound to the declared schema by name, so an
-empty batch still writes correctly typed files and a column order change cannot shift values.
+A warehouse is a folder of Parquet tables, each partitioned by ``load_city`` (the city whose files
+loaded the row). Rows are always bound to the declared schema by name, so an empty batch still
+writes correctly typed files and a column order change cannot shift values.
+
+Replacing never touches stored rows. New tables are written to folders of their own, and one small
+file then names them as the current ones (``publish``). Spark's commit makes that file appear as a
+whole, so a load that fails at any point leaves the old tables readable, and tables published
+together change together. A Warehouse object reads the tables that were current when it first
+looked; ``refresh`` makes it look again. Replaced folders stay until you delete them.
 
 Keyed append inserts the incoming rows whose key is not stored yet. It is a left anti join
 against the key columns of the stored table, which Spark reads pruned to those columns. A null
-key part never equals anything, so such rows are always inserted; repeats inside one batch are
-all inserted; stored rows never change.
+key part never equals anything, so such rows are always inserted, unless ``null_safe`` says that
+nulls are equal; repeats inside one batch are all inserted; stored rows never change. A warehouse
+with ``buckets`` keeps every table bucketed and sorted by its key. Loading then costs a shuffle of
+the incoming rows, but an append no longer shuffles the stored ones. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgepole.operators.warehouse import conform_schema
-from lodgepole.sources.workspace import path_exists
 from lodgepole.schemas import WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
+from lodgepole.sources.workspace import path_exists
 
 BATCH_COLUMN = "load_city"
+PUBLISHED_SCHEMA = "version long, table_name string, folder string"
 
 
 class UnknownLoadMode(ValueError):
@@ -32,14 +44,57 @@ class UnknownLoadMode(ValueError):
 class Warehouse:
     """Parquet tables under one folder, with the declared schemas and keys of the star schema."""
 
-    def __init__(self, spark: SparkSession, location: str, schemas=None, keys=None):
+    def __init__(self, spark: SparkSession, location: str, schemas=None, keys=None, buckets: int | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schemas: dict[str, T.StructType] = dict(schemas or WAREHOUSE_SCHEMAS)
         self.keys: dict[str, tuple[str, ...]] = dict(keys or WAREHOUSE_KEYS)
+        self.buckets = buckets
+        self._history: list | None = None
+        self._staging: str | None = None
+
+    # ------------------------------------------------------------------ versions
+
+    def refresh(self) -> None:
+        """Look up again which folders hold the current tables."""
+        self._history = None
+
+    def _published(self) -> list:
+        """Every table ever published, oldest first: (version, table_name, folder)."""
+        if self._history is None:
+            path = f"{self.location}/_published"
+            found = self.spark.read.schema(PUBLISHED_SCHEMA).json(path).orderBy("version").collect() if path_exists(self.spark, path) else []
+            self._history = found
+        return self._history
 
     def path(self, name: str) -> str:
-        return f"{self.location}/{name}"
+        """The folder of the current table `name`."""
+        if self._staging:
+            return f"{self.location}/{self._staging}/{name}"
+        return f"{self.location}/" + next((r.folder for r in reversed(self._published()) if r.table_name == name), name)
+
+    def staged(self, label: str) -> Warehouse:
+        """New tables beside the current ones, written in place under `label` and read by nobody else until published."""
+        out = Warehouse(self.spark, self.location, self.schemas, self.keys, self.buckets)
+        out._staging = f"versions/{label}"
+        return out
+
+    def publish(self, staged: Warehouse, names: Sequence[str] | None = None) -> None:
+        """Make the tables `names` (all by default) of `staged` the current ones, in one step.
+
+        Tables published once before are left as they are, so repeating a finished load never
+        brings back tables that a later one has replaced.
+        """
+        self.refresh()
+        known = {(r.table_name, r.folder) for r in self._published()}
+        version = max((r.version for r in self._published()), default=0) + 1
+        rows = [(version, name, f"{staged._staging}/{name}") for name in names or self.schemas]
+        rows = [row for row in rows if row[1:] not in known]
+        if rows:
+            self.spark.createDataFrame(rows, PUBLISHED_SCHEMA).coalesce(1).write.mode("append").json(f"{self.location}/_published")
+        self.refresh()
+
+    # ------------------------------------------------------------------ reading
 
     def _stored_schema(self, name: str) -> T.StructType:
         return T.StructType(self.schemas[name].fields + [T.StructField(BATCH_COLUMN, T.StringType())])
@@ -59,25 +114,60 @@ class Warehouse:
         """Stored rows, answered from Parquet footers; 0 for a missing table."""
         return self.stored(name).select(BATCH_COLUMN).count() if self.exists(name) else 0
 
-    def _conform(self, name: str, batch: DataFrame) -> DataFrame:
-        return conform_schema(batch, self._stored_schema(name))
+    # ------------------------------------------------------------------ writing
+
+    def _create_table(self, name: str, qualified: str, overwrite: str = "static") -> None:
+        """Declare the table's folder in the catalog. Columns are declared: an empty table has no file to infer them from."""
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self._stored_schema(name).fields)
+        keys = ", ".join(self.keys[name])
+        clustered = f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS" if self.buckets else ""
+        self.spark.sql(
+            f"CREATE TABLE {qualified} ({columns}) USING parquet OPTIONS (partitionOverwriteMode '{overwrite}') "
+            f"PARTITIONED BY ({BATCH_COLUMN}) {clustered} LOCATION '{self.path(name)}'")
+        if self.exists(name):
+            self.spark.catalog.recoverPartitions(qualified)
+
+    @contextmanager
+    def bucketed(self, name: str, overwrite: str = "static") -> Iterator[str]:
+        """A catalog name of the table for as long as it is needed: only the catalog tells Spark of buckets."""
+        view = f"`{name}_{uuid.uuid4().hex}`"
+        self._create_table(name, view, overwrite)
+        try:
+            yield view
+        finally:
+            self.spark.sql(f"DROP TABLE {view}")  # the entry; the files stay
 
     def _write(self, name: str, batch: DataFrame, mode: str, dynamic: bool = False) -> int:
         obs = Observation(f"load_{name}")
-        writer = (
-            self._conform(name, batch)
-            .observe(obs, F.count(F.lit(1)).alias("rows"))
-            .write.mode(mode)
-            .partitionBy(BATCH_COLUMN)
-        )
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name))
+        rows = conform_schema(batch, self._stored_schema(name))
+        if self.buckets:
+            rows = rows.repartition(self.buckets, *self.keys[name])  # one file per city and bucket
+        rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+        overwrite = "dynamic" if dynamic else "static"
+        if self.buckets:
+            with self.bucketed(name, overwrite) as view:
+                rows.write.mode(mode).insertInto(view)
+        else:
+            rows.write.mode(mode).option("partitionOverwriteMode", overwrite).partitionBy(BATCH_COLUMN).parquet(self.path(name))
         return int(obs.get.get("rows", 0) or 0)
 
     def replace(self, name: str, batch: DataFrame) -> int:
         """Replace the table by the batch, whatever it held; returns rows written."""
-        return self._write(name, batch, "overwrite")
+        return self.replace_all({name: batch})[name]
+
+    def replace_all(self, batches: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Replace several tables together; returns the rows written to each.
+
+        They are written side by side and become current in one step, after the last one is
+        complete. If any fails, the old tables stay and the error is raised.
+        """
+        target = self if self._staging else self.staged(uuid.uuid4().hex)
+        with ThreadPoolExecutor(max_workers=len(batches)) as pool:
+            writes = {name: pool.submit(target._write, name, batch, "overwrite") for name, batch in batches.items()}
+        counts = {name: write.result() for name, write in writes.items()}
+        if not self._staging:
+            self.publish(target, list(batches))
+        return counts
 
     def replace_batches(self, name: str, batch: DataFrame) -> int:
         """Replace only the load_city partitions present in the batch (a redo of those cities)."""
@@ -85,24 +175,36 @@ class Warehouse:
 
     def append_all(self, name: str, batch: DataFrame) -> int:
         """Append every row, duplicates and repeated keys included; returns rows written."""
+        if not self.exists(name):
+            return self.replace(name, batch)
         return self._write(name, batch, "append")
 
-    def new_key_rows(self, name: str, batch: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-        """The batch rows whose key is absent from the stored table (null key parts never match).
+    def new_key_rows(self, name: str, batch: DataFrame, keys: Sequence[str] | None = None, null_safe: bool = False, stored: DataFrame | None = None) -> DataFrame:
+        """The batch rows whose key is absent from the stored table (null key parts never match, unless `null_safe`).
 
         The stored keys are deduplicated first (combined on the map side), so a key stored many
         times reaches the join once; a key repeated in the batch is split by adaptive
         execution's skew handling, which can split the batch side of an anti join.
         """
         keys = list(keys or self.keys[name])
-        stored_keys = self.stored(name).select(*keys).distinct()
-        return batch.join(stored_keys, keys, "left_anti")
-
-    def append_new_keys(self, name: str, batch: DataFrame, keys: Sequence[str] | None = None) -> int:
+        stored_keys = (self.stored(name) if stored is None else stored).select(*keys).distinct()
+        if not null_safe:
+            return batch.join(stored_keys, keys, "left_anti")
+        # Rows with a null part are compared apart, so that the others still meet on plain keys.
+        partial = F.greatest(*(F.col(k).isNull() for k in keys), F.lit(False))
+        other = stored_keys.where(partial).select(*(F.col(k).alias(f"_{k}") for k in keys))
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        whole = batch.where(~partial).join(stored_keys, keys, "left_anti")
+        return whole.select(*batch.columns).unionByName(batch.where(partial).join(other, same, "left_anti"))
+
+    def append_new_keys(self, name: str, batch: DataFrame, keys: Sequence[str] | None = None, null_safe: bool = False) -> int:
         """Insert the rows whose key is not stored yet; a missing table is created from the batch."""
         if not self.exists(name):
             return self.replace(name, batch)
-        return self._write(name, self.new_key_rows(name, batch, keys), "append")
+        if not self.buckets:
+            return self._write(name, self.new_key_rows(name, batch, keys, null_safe), "append")
+        with self.bucketed(name) as view:
+            return self._write(name, self.new_key_rows(name, batch, keys, null_safe, self.spark.table(view)), "append")
 
     def load(self, name: str, batch: DataFrame, mode: str) -> int:
         """Load by mode: replace, append (keyed) or append_all."""
@@ -115,7 +217,10 @@ class Warehouse:
         raise UnknownLoadMode(f"unknown load mode {mode!r}")
 
     def register(self, database: str) -> None:
-        """Expose the tables as external catalog tables ``database.name`` for SQL users."""
+        """Expose the current tables as external catalog tables ``database.name`` for SQL users.
+
+        Call it again after a table was replaced: the catalog names folders, not versions.
+        """
         # The database lives inside the warehouse folder, not under the session's default
         # warehouse location.
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.location}/_catalog'")
@@ -123,11 +228,6 @@ class Warehouse:
             if not self.exists(name):
                 continue
             qualified = f"`{database}`.`{name}`"
-            if not self.spark.catalog.tableExists(f"{database}.{name}"):
-                # Declared rather than inferred columns: an empty table has no file to infer them from.
-                columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self._stored_schema(name).fields)
-                self.spark.sql(
-                    f"CREATE TABLE {qualified} ({columns}) USING parquet PARTITIONED BY ({BATCH_COLUMN}) LOCATION '{self.path(name)}'"
-                )
-            self.spark.catalog.recoverPartitions(qualified)
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            self._create_table(name, qualified)
             self.spark.catalog.refreshTable(qualified)

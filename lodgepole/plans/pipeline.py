@@ -13,6 +13,7 @@ city-by-city keyed load, with each city's rows written to its own ``load_city``
 The load is resumable. A ledger table records each city once all four tables hold its rows.
 A restarted run with the same run id skips the cities in the ledger and redoes the others:
 their partitions are overwritten, so rows of a half-loaded city are replaced, never doubled.
+The tables of a run are built beside the current ones and replace them together at its end.
 Because a city's rows depend only on the inputs and the run order, redone cities get exactly
 the rows an uninterrupted run would have given them.
 """
@@ -161,11 +162,10 @@ def owned_rows(batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFr
 
 
 def star_schema(w: RentalInputs, wh: Warehouse, run_orders: Sequence[int] | None = None) -> DataFrame:
-    """Build the four tables from the cities (all by default) as one batch and replace the stored ones."""
+    """Build the four tables from the cities (all by default) as one batch and replace the stored ones together."""
     validation.require_valid_layouts(w.city_sources)
-    batches = city_batches(w, per_city=False, run_orders=run_orders)
-    rows = [(name, wh.replace(name, batches[name])) for name in WAREHOUSE_TABLES]
-    return w.spark.createDataFrame(rows, "table_name string, row_count bigint")
+    counts = wh.replace_all(city_batches(w, per_city=False, run_orders=run_orders))
+    return w.spark.createDataFrame([(name, counts[name]) for name in WAREHOUSE_TABLES], "table_name string, row_count bigint")
 
 
 def append_batch(w: RentalInputs, wh: Warehouse, batches: dict[str, DataFrame]) -> DataFrame:
@@ -261,6 +261,7 @@ def multi_city_load(
     spark = w.spark
     validation.require_valid_layouts(w.city_sources)
     wh = Warehouse(spark, paths.warehouse)
+    building = wh.staged(f"run-{run_id}")
     ensure_ledger(spark, paths)
     config = [(r["city"], r["run_order"]) for r in w.city_sources.select("city", "run_order").orderBy("run_order").collect()]
     done = {r["city"] for r in read_ledger(spark, paths, run_id).select("city").collect()}
@@ -272,10 +273,12 @@ def multi_city_load(
             for n, b in city_batches(w, per_city=True).items():
                 batches[n], shared_keys = owned_rows(b, WAREHOUSE_KEYS[n])
                 shared.append(shared_keys)
-            _load_steps(w, wh, paths, run_id, pending, fresh, batches, as_of, cities_per_step, stop_after)
+            _load_steps(w, building, paths, run_id, pending, fresh, batches, as_of, cities_per_step, stop_after)
         finally:
             for df in shared:
                 df.unpersist()
+    if config:
+        wh.publish(building)
     return read_ledger(spark, paths, run_id).select(*OUTCOME_COLUMNS)
 
 

@@ -78,3 +78,64 @@ def test_tables_can_be_registered_in_the_catalog(spark, scratch):
     wh.register("lodgepole_test_wh")
     got = spark.sql("SELECT count(*) AS n, count(DISTINCT load_city) AS c FROM lodgepole_test_wh.fact_availability").first()
     assert (got["n"], got["c"]) == (3, 2)
+
+
+def test_a_failed_replace_leaves_the_old_tables(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    names = spark.createDataFrame([("N", "A", "A")], "neighbourhood string, city string, load_city string")
+    wh.replace_all({"fact_availability": fact(spark, [1, 2]), "dim_neighbourhood": names})
+    reader = Warehouse(spark, scratch)
+    assert reader.row_count("fact_availability") == 2
+    fails = F.when(F.col("listing_id") == 9, F.raise_error(F.lit("made up for this test"))).otherwise(F.col("price"))
+    broken = fact(spark, range(3, 10)).repartition(4).withColumn("price", fails.cast("double"))
+    for _ in range(2):
+        with pytest.raises(Exception, match="made up for this test"):
+            wh.replace_all({"fact_availability": broken, "dim_neighbourhood": names.union(names)})
+        assert stored_keys(Warehouse(spark, scratch)) == [1, 2]
+        assert Warehouse(spark, scratch).row_count("dim_neighbourhood") == 1
+    wh.replace_all({"fact_availability": fact(spark, [7]), "dim_neighbourhood": names.union(names)})
+    assert stored_keys(wh) == [7] and wh.row_count("dim_neighbourhood") == 2
+    assert stored_keys(reader) == [1, 2]  # still the tables it started with
+    reader.refresh()
+    assert stored_keys(reader) == [7]
+
+
+def test_publishing_again_does_not_bring_back_old_tables(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    first = wh.staged("first")
+    first.replace("fact_availability", fact(spark, [1]))
+    assert not wh.exists("fact_availability")
+    wh.publish(first, ["fact_availability"])
+    wh.replace("fact_availability", fact(spark, [2]))
+    wh.publish(first, ["fact_availability"])
+    assert stored_keys(wh) == [2]
+
+
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_null_safe_append_is_repeatable(spark, scratch, buckets):
+    wh = Warehouse(spark, scratch, buckets=buckets)
+    batch = fact(spark, [1, 2, 2, None])
+    assert wh.append_new_keys("fact_availability", batch, null_safe=True) == 4
+    assert wh.append_new_keys("fact_availability", batch, null_safe=True) == 0
+    assert wh.append_new_keys("fact_availability", fact(spark, [2, 3, None], "B"), null_safe=True) == 1
+    assert stored_keys(wh) == [1, 2, 2, 3, None]
+
+
+def test_bucketed_tables_append_without_shuffling_stored_rows(spark, scratch):
+    wh = Warehouse(spark, scratch, buckets=8)
+    wh.replace("fact_availability", fact(spark, [1, 1, None, 5]))
+    assert wh.append_new_keys("fact_availability", fact(spark, [1, 2, 2, None], "B")) == 3
+    assert stored_keys(wh) == [1, 1, 2, 2, 5, None, None]
+    wh.replace_batches("fact_availability", fact(spark, [8], "B"))
+    assert stored_keys(wh) == [1, 1, 5, 8, None]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with wh.bucketed("fact_availability") as view:
+            rows = wh.new_key_rows("fact_availability", fact(spark, [1, 9]), stored=spark.table(view))
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            stored_side = plan[plan.index("HashAggregate"):]
+            assert plan.count("Exchange hashpartitioning") == 1 and "Exchange" not in stored_side, plan
+            assert [r.listing_id for r in rows.collect()] == [9]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
