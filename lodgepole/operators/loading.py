@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from lodgepole.operators.warehouse import conform_schema
 from lodgepole.schemas import WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
+from lodgepole.sources.staging import partition_folder
 from lodgepole.sources.workspace import path_exists
 
 BATCH_COLUMN = "load_city"
@@ -169,9 +170,17 @@ class Warehouse:
             self.publish(target, list(batches))
         return counts
 
-    def replace_batches(self, name: str, batch: DataFrame) -> int:
-        """Replace only the load_city partitions present in the batch (a redo of those cities)."""
-        return self._write(name, batch, "overwrite", dynamic=True)
+    def replace_batches(self, name: str, batch: DataFrame, cities: Sequence[str] = ()) -> int:
+        """Replace only the load_city partitions present in the batch (a redo of those cities).
+
+        Of `cities`, those without rows in the batch lose the rows they had.
+        """
+        count = self._write(name, batch, "overwrite", dynamic=True)
+        left = set(cities) - {r[0] for r in batch.select(BATCH_COLUMN).distinct().collect()} if cities else ()
+        for city in left:
+            empty = self.spark.createDataFrame([], self.schemas[name]).coalesce(1)
+            empty.write.mode("overwrite").parquet(f"{self.path(name)}/{partition_folder(BATCH_COLUMN, city)}")
+        return count
 
     def append_all(self, name: str, batch: DataFrame) -> int:
         """Append every row, duplicates and repeated keys included; returns rows written."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgepole.schemas import (
@@ -26,6 +26,21 @@ from lodgepole.sources import tables
 from lodgepole.sources.csv_files import typed_text
 
 
+def find_files(spark: SparkSession, root: str, kind: str = "*") -> DataFrame:
+    """The snapshot files under `root`, in ``raw/<city>/<kind>.csv`` or ``.csv.gz``: path, run_order and content.
+
+    path is relative to `root` and names the city's directory as it is, spaces, accents and signs
+    included. Cities are ordered by name. Steps that need only names don't read the contents.
+    """
+    # The folder exists but may hold no file of this kind; a pattern without matches is an error.
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", f"{kind}.csv*").load(f"{root.rstrip('/')}/raw")
+    # File paths are percent-encoded, where a plus sign stands for itself.
+    whole = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    files = found.select(F.regexp_extract(whole, r"(raw/[^/]+/[^/]+\.csv(?:\.gz)?)$", 1).alias("path"), "content").where("path <> ''")
+    cities = sorted(r.city for r in files.select(_city().alias("city")).distinct().collect())  # one row per city
+    return files.select("path", F.array_position(F.lit(cities).cast("array<string>"), _city()).alias("run_order"), "content")
+
+
 def _csv_tasks(columns: Sequence[str]):
     """The functions that run on executors: one yields each file's header, one its records.
 
@@ -115,9 +130,9 @@ def city_configuration(files: DataFrame) -> DataFrame:
     return config.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in CITY_SOURCES_SCHEMA.fields), MISSING_COLUMNS)
 
 
-def land_files(files: DataFrame, out_dir: str) -> None:
+def land_files(files: DataFrame, out_dir: str, names: Sequence[str] | None = None) -> None:
     """Write the landed listings, calendar, neighbourhood and configuration tables of `files`
-    (path, run_order, content) under `out_dir`, replacing those tables."""
+    (path, run_order, content) under `out_dir`, or only the tables `names`, replacing those tables."""
     def fields(schema):
         return [(f.name, f.dataType.simpleString()) for f in schema.fields if f.name not in ("city", "source_file")]
 
@@ -128,5 +143,5 @@ def land_files(files: DataFrame, out_dir: str) -> None:
             *RAW_NEIGHBOURHOODS_SCHEMA.fieldNames()),
         tables.CITY_SOURCES_TABLE: city_configuration(files),
     }
-    for name, df in landed.items():
-        df.write.mode("overwrite").parquet(tables.table_path(out_dir, name))
+    for name in names or landed:
+        landed[name].write.mode("overwrite").parquet(tables.table_path(out_dir, name))
