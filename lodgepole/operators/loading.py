@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgepole.operators.warehouse import conform_schema
-from lodgepole.schemas import WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
+from lodgepole.schemas import NIGHT_TOTALS_SCHEMA, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
 from lodgepole.sources.staging import partition_folder
 from lodgepole.sources.workspace import path_exists
 
@@ -48,8 +48,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, schemas=None, keys=None, buckets: int | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
-        self.schemas: dict[str, T.StructType] = dict(schemas or WAREHOUSE_SCHEMAS)
-        self.keys: dict[str, tuple[str, ...]] = dict(keys or WAREHOUSE_KEYS)
+        self.schemas: dict[str, T.StructType] = dict(schemas or WAREHOUSE_SCHEMAS | {"night_totals": NIGHT_TOTALS_SCHEMA})
+        self.keys: dict[str, tuple[str, ...]] = dict(keys or WAREHOUSE_KEYS | {"night_totals": ("id",)})
         self.buckets = buckets
         self._history: list | None = None
         self._staging: str | None = None
@@ -138,19 +138,20 @@ class Warehouse:
         finally:
             self.spark.sql(f"DROP TABLE {view}")  # the entry; the files stay
 
-    def _write(self, name: str, batch: DataFrame, mode: str, dynamic: bool = False) -> int:
+    def _write(self, name: str, batch: DataFrame, mode: str, dynamic: bool = False) -> tuple[int, set[str]]:
+        """Write the batch; returns the number of rows and the cities they belong to."""
         obs = Observation(f"load_{name}")
         rows = conform_schema(batch, self._stored_schema(name))
         if self.buckets:
             rows = rows.repartition(self.buckets, *self.keys[name])  # one file per city and bucket
-        rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+        rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(BATCH_COLUMN).alias("cities"))
         overwrite = "dynamic" if dynamic else "static"
         if self.buckets:
             with self.bucketed(name, overwrite) as view:
                 rows.write.mode(mode).insertInto(view)
         else:
             rows.write.mode(mode).option("partitionOverwriteMode", overwrite).partitionBy(BATCH_COLUMN).parquet(self.path(name))
-        return int(obs.get.get("rows", 0) or 0)
+        return int(obs.get.get("rows") or 0), set(obs.get.get("cities") or ())
 
     def replace(self, name: str, batch: DataFrame) -> int:
         """Replace the table by the batch, whatever it held; returns rows written."""
@@ -165,7 +166,7 @@ class Warehouse:
         target = self if self._staging else self.staged(uuid.uuid4().hex)
         with ThreadPoolExecutor(max_workers=len(batches)) as pool:
             writes = {name: pool.submit(target._write, name, batch, "overwrite") for name, batch in batches.items()}
-        counts = {name: write.result() for name, write in writes.items()}
+        counts = {name: write.result()[0] for name, write in writes.items()}
         if not self._staging:
             self.publish(target, list(batches))
         return counts
@@ -175,9 +176,8 @@ class Warehouse:
 
         Of `cities`, those without rows in the batch lose the rows they had.
         """
-        count = self._write(name, batch, "overwrite", dynamic=True)
-        left = set(cities) - {r[0] for r in batch.select(BATCH_COLUMN).distinct().collect()} if cities else ()
-        for city in left:
+        count, written = self._write(name, batch, "overwrite", dynamic=True)
+        for city in set(cities) - written:
             empty = self.spark.createDataFrame([], self.schemas[name]).coalesce(1)
             empty.write.mode("overwrite").parquet(f"{self.path(name)}/{partition_folder(BATCH_COLUMN, city)}")
         return count
@@ -186,7 +186,7 @@ class Warehouse:
         """Append every row, duplicates and repeated keys included; returns rows written."""
         if not self.exists(name):
             return self.replace(name, batch)
-        return self._write(name, batch, "append")
+        return self._write(name, batch, "append")[0]
 
     def new_key_rows(self, name: str, batch: DataFrame, keys: Sequence[str] | None = None, null_safe: bool = False, stored: DataFrame | None = None) -> DataFrame:
         """The batch rows whose key is absent from the stored table (null key parts never match, unless `null_safe`).
@@ -211,9 +211,9 @@ class Warehouse:
         if not self.exists(name):
             return self.replace(name, batch)
         if not self.buckets:
-            return self._write(name, self.new_key_rows(name, batch, keys, null_safe), "append")
+            return self._write(name, self.new_key_rows(name, batch, keys, null_safe), "append")[0]
         with self.bucketed(name) as view:
-            return self._write(name, self.new_key_rows(name, batch, keys, null_safe, self.spark.table(view)), "append")
+            return self._write(name, self.new_key_rows(name, batch, keys, null_safe, self.spark.table(view)), "append")[0]
 
     def load(self, name: str, batch: DataFrame, mode: str) -> int:
         """Load by mode: replace, append (keyed) or append_all."""

@@ -76,11 +76,7 @@ def host_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
-# Reproducible as-of date of the named queries that count days; the operators themselves
-# default to the run date.
-AS_OF = "2026-06-20"
-
-
+# Queries that count days take the date they count to as as_of, the run date by default.
 def _raw(spark, base_dir):
     return RentalInputs(spark, base_dir).raw_listings
 
@@ -131,7 +127,7 @@ def price_per_bedroom(spark: SparkSession, base_dir: str) -> DataFrame:
     return rules.price_per_bedroom_rule(RentalInputs(spark, base_dir).clean)
 
 
-def days_since_last_review(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+def days_since_last_review(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     return rules.days_since_review_rule(RentalInputs(spark, base_dir).clean, as_of)
 
 
@@ -139,7 +135,7 @@ def clean_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return RentalInputs(spark, base_dir).clean
 
 
-def enrich_listings(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+def enrich_listings(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     return enrichment.enrich_listings(RentalInputs(spark, base_dir).clean, as_of)
 
 
@@ -244,7 +240,7 @@ def host_attribute_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.host_attribute_conflicts(RentalInputs(spark, base_dir).clean)
 
 
-def price_per_bedroom_by_neighbourhood(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+def price_per_bedroom_by_neighbourhood(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     return reports.price_per_bedroom_by_neighbourhood(
         enrichment.enrich_listings(RentalInputs(spark, base_dir).clean, as_of)
     )
@@ -370,7 +366,7 @@ def load_replace(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_append_new_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fact of the first six cities, then a keyed append of the other six; all rows after."""
     w = RentalInputs(spark, base_dir)
-    wh = _warehouse(spark, "load_append_new_keys")
+    wh = Warehouse(spark, workspace.new_run_dir(spark, "load_append_new_keys"), buckets=16)
     wh.replace("fact_availability", pipeline.city_batches(w, False, FIRST_HALF)["fact_availability"])
     wh.append_new_keys("fact_availability", pipeline.city_batches(w, False, SECOND_HALF)["fact_availability"])
     return wh.table("fact_availability")
@@ -385,13 +381,13 @@ def load_append_all(spark: SparkSession, base_dir: str) -> DataFrame:
     return wh.table("fact_availability")
 
 
-def multi_city_load(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+def multi_city_load(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Load every configured city in run order; per-city outcome and row counts."""
     w = RentalInputs(spark, base_dir)
     return pipeline.multi_city_load(w, _load_paths(spark, "multi_city_load"), run_id="run", as_of=as_of)
 
 
-def resume_multi_city_load(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+def resume_multi_city_load(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """A multi-city load stopped inside its second step, then restarted twice with the same run id."""
     w = RentalInputs(spark, base_dir)
     paths = _load_paths(spark, "resume_multi_city_load")
@@ -403,7 +399,7 @@ def resume_multi_city_load(spark: SparkSession, base_dir: str, as_of=AS_OF) -> D
     return pipeline.multi_city_load(w, paths, run_id="run", as_of=as_of, cities_per_step=4)
 
 
-def reload_city_append(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+def reload_city_append(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """After a full multi-city load, load the run-order-2 city again by keyed append."""
     w = RentalInputs(spark, base_dir)
     paths = _load_paths(spark, "reload_city_append")
@@ -418,14 +414,14 @@ def land_city_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_table(spark, landed, tables.LISTINGS_TABLE)
 
 
-def load_city_files(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+def load_city_files(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Land the raw snapshot files in city_files and load their cities; each city's outcome."""
     files = tables.read_table(spark, base_dir, "city_files")
     landed = workspace.new_run_dir(spark, "landed")
     return snapshot_load.load_snapshot_files(files, landed, _load_paths(spark, "load_city_files"), "run", as_of)
 
 
-def warehouse_reports(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+def warehouse_reports(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Load every city into a warehouse, then run the standard reports on its stored tables alone."""
     w = RentalInputs(spark, base_dir)
     paths = _load_paths(spark, "warehouse_reports")
@@ -457,7 +453,7 @@ def staged_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_all_cities(spark, base_dir)
 
 
-def enrich_all_cities(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+def enrich_all_cities(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Enrichment stage over the cleaning stage's output, written per city and read back."""
     w = RentalInputs(spark, base_dir)
     base = workspace.new_run_dir(spark, "stages")
@@ -497,7 +493,7 @@ def host_concentration_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.host_concentration_by_city(RentalInputs(spark, base_dir).dim_listing)
 
 
-def review_recency_by_city(spark: SparkSession, base_dir: str, as_of=AS_OF) -> DataFrame:
+def review_recency_by_city(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     return reports.review_recency_by_city(enrichment.enrich_listings(RentalInputs(spark, base_dir).clean, as_of))
 
 

@@ -20,6 +20,7 @@ the rows an uninterrupted run would have given them.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 
 from lodgepole.operators import cleaning, enrichment, validation, warehouse
 from lodgepole.operators.loading import BATCH_COLUMN, Warehouse
-from lodgepole.plans import profiles
+from lodgepole.plans import profiles, reports
 from lodgepole.plans.inputs import RentalInputs
 from lodgepole.schemas import (
     CLEAN_LISTINGS_SCHEMA,
@@ -161,10 +162,30 @@ def owned_rows(batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFr
 # --------------------------------------------------------------------------- star schema
 
 
+def update_night_totals(wh: Warehouse, cities: Sequence[str] | None = None) -> None:
+    """Bring the stored night totals of `cities` (all by default) up to date with the availability fact.
+
+    Reports then need not scan the fact. Every load calls this for the cities that it changed.
+    """
+    fact = wh.stored("fact_availability")
+    if cities is None:
+        wh.replace("night_totals", reports.nightly_totals(fact, BATCH_COLUMN))
+    else:
+        changed = fact.where(F.col(BATCH_COLUMN).isin(list(cities)))
+        wh.replace_batches("night_totals", reports.nightly_totals(changed, BATCH_COLUMN), cities)
+
+
+def _loaded_cities(batch: DataFrame) -> list[str]:
+    return [r[0] for r in batch.select(BATCH_COLUMN).distinct().collect()]
+
+
 def star_schema(w: RentalInputs, wh: Warehouse, run_orders: Sequence[int] | None = None) -> DataFrame:
     """Build the four tables from the cities (all by default) as one batch and replace the stored ones together."""
     validation.require_valid_layouts(w.city_sources)
-    counts = wh.replace_all(city_batches(w, per_city=False, run_orders=run_orders))
+    building = wh.staged(uuid.uuid4().hex)
+    counts = building.replace_all(city_batches(w, per_city=False, run_orders=run_orders))
+    update_night_totals(building)
+    wh.publish(building)
     return w.spark.createDataFrame([(name, counts[name]) for name in WAREHOUSE_TABLES], "table_name string, row_count bigint")
 
 
@@ -176,6 +197,7 @@ def append_batch(w: RentalInputs, wh: Warehouse, batches: dict[str, DataFrame])
         before = wh.row_count(name)
         added = wh.append_new_keys(name, batches[name])
         rows.append((name, before, added, wh.row_count(name)))
+    update_night_totals(wh, _loaded_cities(batches["fact_availability"]))
     return w.spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
 
 
@@ -277,6 +299,8 @@ def multi_city_load(
         finally:
             for df in shared:
                 df.unpersist()
+    if pending:
+        update_night_totals(building)
     if config:
         wh.publish(building)
     return read_ledger(spark, paths, run_id).select(*OUTCOME_COLUMNS)
@@ -371,6 +395,7 @@ def reload_city(w: RentalInputs, wh: Warehouse, run_order: int) -> DataFrame:
     """Load one city again by keyed append onto a loaded warehouse; rows each table gains."""
     batches = city_batches(w, per_city=True, run_orders=[run_order])
     rows = [(name, wh.append_new_keys(name, batches[name])) for name in WAREHOUSE_TABLES]
+    update_night_totals(wh, _loaded_cities(batches["fact_availability"]))
     return w.spark.createDataFrame(rows, "table_name string, rows_added bigint")
 
 

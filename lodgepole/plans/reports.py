@@ -15,10 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgepole.functions.parsing import round2_half_up
+from lodgepole.operators.joins import frequent_keys, join_spread
 
 
 def nightly_totals(fact: DataFrame, *extra_keys: Column | str) -> DataFrame:
-    """Per listing id (and extra keys): nights, booked nights, priced nights, price sum."""
+    """Per listing id (and extra keys): nights, booked nights, priced nights, price sum.
+
+    `fact` may also be such totals already, in parts, as a warehouse stores them per loaded city.
+    """
+    if "price_sum" in fact.columns:
+        return fact.groupBy("id", *extra_keys).agg(*(F.sum(c).alias(c) for c in ("nights", "booked", "priced", "price_sum")))
     return fact.groupBy(F.col("listing_id").alias("id"), *extra_keys).agg(
         F.count(F.lit(1)).alias("nights"),
         F.count_if(F.col("available") == F.lit(False)).alias("booked"),
@@ -41,6 +47,12 @@ def listing_nights(dim_listing: DataFrame, fact: DataFrame, *extra_keys) -> Data
     return dim_listing.join(nightly_totals(fact, *extra_keys), "id", "inner")
 
 
+def _hosted_nights(dim_listing: DataFrame, dim_host: DataFrame, fact: DataFrame) -> DataFrame:
+    """Listing rows with their nights and their host's superhost status. Rows of a host with very many are spread."""
+    hot = frequent_keys(dim_listing, "host_id")
+    return join_spread(listing_nights(dim_listing, fact), dim_host.select("host_id", "is_superhost"), "host_id", hot, by="id")
+
+
 def avg_price_by_neighbourhood(dim_listing: DataFrame, fact: DataFrame, limit: int = 10) -> DataFrame:
     """Top neighbourhoods by mean nightly price, with night counts and night-weighted bedrooms.
 
@@ -64,7 +76,7 @@ def superhost_price_comparison(dim_listing: DataFrame, dim_host: DataFrame, fact
 
     Listings join their own host (listing.host_id = host.host_id).
     """
-    j = listing_nights(dim_listing, fact).join(dim_host.select("host_id", "is_superhost"), "host_id", "inner")
+    j = _hosted_nights(dim_listing, dim_host, fact)
     return j.groupBy("is_superhost").agg(
         F.count_distinct("id").alias("listing_count"),
         _avg_price().alias("avg_price"),
@@ -92,7 +104,7 @@ def approx_superhost_listing_count(
     HyperLogLog sketches are merged across tasks instead of shuffling every distinct id. The
     sketch keeps small sets as they are, so counts below a hundred are exact.
     """
-    j = listing_nights(dim_listing, fact).join(dim_host.select("host_id", "is_superhost"), "host_id", "inner")
+    j = _hosted_nights(dim_listing, dim_host, fact)
     return j.groupBy("is_superhost").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("id", log2_registers)).alias("listing_count"),
         _avg_price().alias("avg_price"),
@@ -174,7 +186,7 @@ def occupancy_rate_by_neighbourhood(dim_listing: DataFrame, fact: DataFrame) ->
 
 def superhost_occupancy_rate(dim_listing: DataFrame, dim_host: DataFrame, fact: DataFrame) -> DataFrame:
     """Nights, booked share and mean nightly price per superhost status."""
-    j = listing_nights(dim_listing, fact).join(dim_host.select("host_id", "is_superhost"), "host_id", "inner")
+    j = _hosted_nights(dim_listing, dim_host, fact)
     return j.groupBy("is_superhost").agg(
         F.sum("nights").alias("total_nights"),
         _occupancy_pct().alias("occupancy_rate_pct"),

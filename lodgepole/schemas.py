@@ -167,3 +167,6 @@ WAREHOUSE_KEYS: dict[str, tuple[str, ...]] = {
     "fact_availability": ("listing_id", "date"),
 }
 WAREHOUSE_TABLES: tuple[str, ...] = tuple(WAREHOUSE_SCHEMAS)
+
+# Derived from the availability fact by every load: one row per listing and loaded city.
+NIGHT_TOTALS_SCHEMA = _ddl("id bigint, nights bigint, booked bigint, priced bigint, price_sum double")

@@ -144,4 +144,5 @@ def land_files(files: DataFrame, out_dir: str, names: Sequence[str] | None = Non
         tables.CITY_SOURCES_TABLE: city_configuration(files),
     }
     for name in names or landed:
-        landed[name].write.mode("overwrite").parquet(tables.table_path(out_dir, name))
+        # A gzip file comes from one task, however large it is; its rows are dealt out before they are written.
+        landed[name].hint("rebalance").write.mode("overwrite").parquet(tables.table_path(out_dir, name))

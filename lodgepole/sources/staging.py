@@ -53,7 +53,7 @@ def write_city_partitions(
 ) -> None:
     """Replace the partitions of `cities` under `path` by their rows of `df` (declared columns).
 
-    One job writes every non-empty city; each listed city without rows then gets an empty file
+    One job writes every non-empty city, in few files of even size whatever the number of tasks; each listed city without rows then gets an empty file
     in its own folder, replacing whatever it held. `fmt` is ``parquet`` (default) or ``csv``.
     """
     data_cols = [f.name for f in schema.fields if f.name != city_col]
@@ -62,7 +62,7 @@ def write_city_partitions(
     # cities), so the data is not read twice.
     obs = Observation("staged_cities")
     (
-        _writer(conformed.observe(obs, F.collect_set(city_col).alias("cities")), fmt)
+        _writer(conformed.observe(obs, F.collect_set(city_col).alias("cities")).hint("rebalance", city_col), fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(city_col)

@@ -3,6 +3,7 @@ same tables, on the smallest scale and on the odd copy (nulls, repeated rows, re
 
 from __future__ import annotations
 
+import inspect
 import os
 
 import pytest
@@ -14,16 +15,23 @@ from tests.conftest import duck, rows_of, sql_rows
 HEAVY = {"resume_multi_city_load", "reload_city_append", "multi_city_load", "stream_calendar_load", "stream_listings_clean"}
 
 
+def run(spark, folder, name):
+    """The named query; those that count days end on the date that the SQL names."""
+    query = catalog.QUERIES[name]
+    dated = {"as_of": "2026-06-20"} if "as_of" in inspect.signature(query).parameters else {}
+    return query(spark, folder, **dated)
+
+
 @pytest.mark.parametrize("name", sorted(catalog.REFERENCE_SQL))
 def test_small_scale(spark, small_dir, name):
-    got = rows_of(catalog.QUERIES[name](spark, small_dir))
+    got = rows_of(run(spark, small_dir, name))
     assert got == sql_rows(duck(small_dir), catalog.REFERENCE_SQL[name])
 
 
 @pytest.mark.parametrize("name", sorted(set(catalog.REFERENCE_SQL) - HEAVY))
 def test_odd_tables(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
-    got = rows_of(catalog.QUERIES[name](spark, odd))
+    got = rows_of(run(spark, odd, name))
     assert got == sql_rows(duck(odd), catalog.REFERENCE_SQL[name])
 
 
