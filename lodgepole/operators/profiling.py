@@ -51,9 +51,9 @@ def dataset_columns_frame(spark, rows: Sequence[tuple[str, Sequence[str]]]) -> D
     return spark.createDataFrame(data, "dataset string, column_name string, ordinal int")
 
 
-def column_stats(df: DataFrame, columns: Sequence[str], dataset: str = "dataset") -> DataFrame:
-    """Per (dataset, column): rows, non-null count, plain-number count (text columns) and
-    min/max/mean; datasets without rows do not appear.
+def column_totals(df: DataFrame, columns: Sequence[str], dataset: str = "dataset") -> DataFrame:
+    """Per (dataset, column): rows, non-null count, plain-number count (text columns), extremes,
+    sums and counts of values; datasets without rows do not appear. Totals of parts can be merged.
 
     Each row is turned into one small record per column (its name, nullness, and its value as
     an exact integer or a double, text parsed as a number once) and the records are aggregated
@@ -80,20 +80,39 @@ def column_stats(df: DataFrame, columns: Sequence[str], dataset: str = "dataset"
             )
         )
     long = df.select(F.col(dataset).alias("dataset"), F.inline(F.array(*records)))
-    stats = long.groupBy("dataset", "column_name", "type_class").agg(
+    return long.groupBy("dataset", "column_name", "type_class").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if("present").alias("non_null"),
         F.count_if("plain").alias("plain_numbers"),
         F.min("int_value").alias("min_int"),
         F.max("int_value").alias("max_int"),
-        # Exact integer sum (ids reach 19 digits), divided once as a double.
-        (F.sum(F.col("int_value").cast("decimal(38,0)")).cast("double") / F.count("int_value")).alias("_int_mean"),
+        # Exact integer sum: ids reach 19 digits.
+        F.sum(F.col("int_value").cast("decimal(38,0)")).alias("int_sum"),
+        F.count("int_value").alias("int_count"),
         F.min("double_value").alias("min_value"),
         F.max("double_value").alias("max_value"),
-        F.avg("double_value").alias("_double_mean"),
+        F.sum("double_value").alias("double_sum"),
+        F.count("double_value").alias("double_count"),
     )
+
+
+def merged_totals(parts: DataFrame) -> DataFrame:
+    """The totals of each dataset from those of its parts."""
+    least, most = ("min_int", "min_value"), ("max_int", "max_value")
+    summed = ("_rows", "non_null", "plain_numbers", "int_sum", "int_count", "double_sum", "double_count")
+    return parts.groupBy("dataset", "column_name", "type_class").agg(
+        *(F.min(c).alias(c) for c in least), *(F.max(c).alias(c) for c in most), *(F.sum(c).alias(c) for c in summed))
+
+
+def column_stats(df: DataFrame, columns: Sequence[str], dataset: str = "dataset") -> DataFrame:
+    """Per (dataset, column): rows, non-null count, plain-number count (text columns) and min/max/mean."""
+    return stats_of(column_totals(df, columns, dataset))
+
+
+def stats_of(totals: DataFrame) -> DataFrame:
+    """Statistics from the totals of column_totals or merged_totals."""
     is_int = F.col("type_class") == "int"
-    return stats.select(
+    return totals.select(
         "dataset",
         "_rows",
         "column_name",
@@ -104,7 +123,7 @@ def column_stats(df: DataFrame, columns: Sequence[str], dataset: str = "dataset"
         "max_int",
         F.when(~is_int, F.col("min_value")).alias("min_value"),
         F.when(~is_int, F.col("max_value")).alias("max_value"),
-        F.when(is_int, F.col("_int_mean")).otherwise(F.col("_double_mean")).alias("mean_value"),
+        F.when(is_int, F.try_divide(F.col("int_sum").cast("double"), "int_count")).otherwise(F.try_divide("double_sum", "double_count")).alias("mean_value"),
     )
 
 
@@ -121,8 +140,8 @@ def column_kinds(stats: DataFrame) -> Column:
     )
 
 
-def duplicate_counts(df: DataFrame, columns: Sequence[str], dataset: str = "dataset") -> DataFrame:
-    """Per dataset: rows equal in every listed column to an earlier row (nulls equal).
+def digest_counts(df: DataFrame, columns: Sequence[str], dataset: str = "dataset") -> DataFrame:
+    """Per dataset and distinct row: its digest and how often it occurs.
 
     Rows are counted by the SHA-256 digest of their columns, so the shuffle carries 32 bytes for
     each distinct row, however long its texts are. Two different rows would need equal digests to
@@ -131,7 +150,16 @@ def duplicate_counts(df: DataFrame, columns: Sequence[str], dataset: str = "data
     # Adding zero turns -0.0 into 0.0, which are equal.
     values = [F.col(c) + F.lit(0.0) if _type_class(df.schema[c].dataType) == "double" else F.col(c) for c in columns]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*[v.alias(c) for v, c in zip(values, columns)])), 256))
-    groups = df.groupBy(F.col(dataset).alias("dataset"), digest.alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
+    return df.groupBy(F.col(dataset).alias("dataset"), digest.alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def duplicate_counts(df: DataFrame, columns: Sequence[str], dataset: str = "dataset") -> DataFrame:
+    """Per dataset: rows equal in every listed column to an earlier row (nulls equal)."""
+    return duplicates_of(digest_counts(df, columns, dataset))
+
+
+def duplicates_of(groups: DataFrame) -> DataFrame:
+    """Per dataset: rows beyond the first of each digest."""
     return groups.groupBy("dataset").agg(F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_count"))
 
 
@@ -143,14 +171,29 @@ def string_samples(
     k: int = SAMPLE_SIZE,
 ) -> DataFrame:
     """Per (dataset, text column): the first k distinct non-null values in `order`, as rows
-    (dataset, column_name, sample_rank, value).
+    (dataset, column_name, sample_rank, value)."""
+    return ranked_samples(first_values(df, columns, order, dataset, k), k)
+
+
+def ranked_samples(first: DataFrame, k: int = SAMPLE_SIZE) -> DataFrame:
+    """The k earliest of `first(dataset, column_name, value, _first)`, numbered by position."""
+    w = Window.partitionBy("dataset", "column_name").orderBy("_first", "value")
+    return (
+        first.withColumn("sample_rank", F.row_number().over(w))
+        .where(F.col("sample_rank") <= k)
+        .select("dataset", "column_name", F.col("sample_rank").cast("int").alias("sample_rank"), "value")
+    )
+
+
+def first_values(df: DataFrame, columns: Sequence[str], order: Sequence[str], dataset: str = "dataset", k: int = SAMPLE_SIZE) -> DataFrame:
+    """Per (dataset, text column): distinct values with their first position, the k earliest among them.
 
     The position of the k-th distinct hash is found first, and only texts up to there are compared,
     so long texts are not shuffled. Equal hashes of different texts only move that position back.
     """
     text_cols = [c for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
     if not text_cols:
-        return df.sparkSession.createDataFrame([], "dataset string, column_name string, sample_rank int, value string")
+        return df.sparkSession.createDataFrame([], "dataset string, column_name string, value string, _first long")
     # A single order column stays a plain value, which keeps the first-position aggregate a
     # hash aggregate; several are compared as a struct.
     pos = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
@@ -165,13 +208,7 @@ def string_samples(
     last = hashes.withColumn("_place", place).where(F.col("_place") <= k).groupBy(*column).agg(F.max("_first").alias("_last"))
     # One row per dataset and text column, so the broadcast does not grow with the data.
     near = long.join(F.broadcast(last), column).where(F.col("_pos") <= F.col("_last"))
-    first = near.groupBy(*column, "value").agg(F.min("_pos").alias("_first"))
-    w = Window.partitionBy(*column).orderBy("_first", "value")
-    return (
-        first.withColumn("sample_rank", F.row_number().over(w))
-        .where(F.col("sample_rank") <= k)
-        .select("dataset", "column_name", F.col("sample_rank").cast("int").alias("sample_rank"), "value")
-    )
+    return near.groupBy(*column, "value").agg(F.min("_pos").alias("_first"))
 
 
 def profile(
@@ -187,17 +224,21 @@ def profile(
     (dataset, column_name, ordinal) for each dataset, including datasets without rows.
     """
     columns = [r for r in df.columns if r != dataset and r not in order]
-    stats = column_stats(df, columns, dataset)
+    type_of = {f.name: _type_class(f.dataType) for f in df.schema.fields if f.name in columns}
+    return assembled(
+        dataset_columns, type_of, column_stats(df, columns, dataset), duplicate_counts(df, columns, dataset), string_samples(df, columns, order, dataset, k))
+
+
+def assembled(dataset_columns: DataFrame, type_of: dict[str, str], stats: DataFrame, dups: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The profile of `dataset_columns` from its three parts; `type_of` gives each column's class."""
     per_column = dataset_columns.join(stats, ["dataset", "column_name"], "left")
-    type_of = {f.name: _type_class(f.dataType) for f in df.schema.fields}
-    type_map = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(type_of[c]))])
+    type_map = F.create_map(*[F.lit(x) for pair in type_of.items() for x in pair])
     per_column = per_column.withColumn("type_class", F.coalesce("type_class", F.element_at(type_map, F.col("column_name"))))
     shape = dataset_columns.groupBy("dataset").agg(F.count(F.lit(1)).alias("column_count"))
     # Row counts come with the statistics (one value per dataset, repeated per column).
     rows = stats.groupBy("dataset").agg(F.max("_rows").alias("row_count"))
-    dups = duplicate_counts(df, columns, dataset)
     samples = (
-        string_samples(df, columns, order, dataset, k)
+        ranked
         .groupBy("dataset", "column_name")
         .agg(F.sort_array(F.collect_list(F.struct("sample_rank", "value"))).alias("_s"))
         .select("dataset", "column_name", F.transform("_s", lambda s: s["value"]).alias("samples"))

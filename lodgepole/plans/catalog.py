@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from lodgepole.operators import cleaning, enrichment, validation, warehouse
 from lodgepole.operators.loading import Warehouse
-from lodgepole.plans import audits, insights, pipeline, profiles, reports, rules, snapshot_load
+from lodgepole.plans import audits, insights, pipeline, profile_store, profiles, reports, rules, snapshot_load
 from lodgepole.plans.inputs import RentalInputs
+from lodgepole.schemas import RAW_LISTING_COLUMNS
 from lodgepole.sources import profile_json, snapshots, tables, workspace
 from lodgepole.streaming import calendar as calendar_stream
 from lodgepole.streaming import listings as listings_stream
@@ -281,10 +282,28 @@ def profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.report_columns(profiles.all_raw_profile(w.listings, w.city_sources))
 
 
+def _stored_profile(profile: DataFrame, name: str) -> DataFrame:
+    """The profile written once and read back, as its reports and its result both need it."""
+    path = workspace.new_run_dir(profile.sparkSession, name)
+    profile.coalesce(1).write.parquet(path)
+    return profile.sparkSession.read.schema(profile.schema).parquet(path)
+
+
+def profile_report_merged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile of all raw listings, merged from stored profiles of cities that arrive in two loads."""
+    w = RentalInputs(spark, base_dir)
+    store = profile_store.ProfileStore(spark, workspace.new_run_dir(spark, "profile_store"))
+    order = w.city_sources.select(F.col("city").alias("part"), F.col("run_order").alias("place"))
+    cities = [r["part"] for r in order.orderBy("place").collect()]
+    for part in (cities[: len(cities) // 2], cities[len(cities) // 2 :]):
+        store.add(w.listings, RAW_LISTING_COLUMNS, part)
+    return profiles.report_columns(store.profile(profiles.ALL_RAW_DATASET, order, profiles.raw_classes(w.listings)))
+
+
 def profile_raw_cities(spark: SparkSession, base_dir: str, report_dir: str | None = None) -> DataFrame:
     """Profile each city's raw listings, write one JSON report per city, return the profile."""
     w = RentalInputs(spark, base_dir)
-    p = profiles.raw_city_profile(w.listings, w.city_sources).persist()
+    p = _stored_profile(profiles.raw_city_profile(w.listings, w.city_sources), "raw_profile")
     profile_json.write_profile_reports(p, report_dir or workspace.new_run_dir(spark, "raw_profiles"))
     return profiles.report_columns(p)
 
@@ -292,7 +311,7 @@ def profile_raw_cities(spark: SparkSession, base_dir: str, report_dir: str | Non
 def profile_clean_cities(spark: SparkSession, base_dir: str, report_dir: str | None = None) -> DataFrame:
     """Profile each city's cleaned listings, write one JSON report per city, return the profile."""
     w = RentalInputs(spark, base_dir)
-    p = profiles.clean_city_profile(w.clean, w.city_sources).persist()
+    p = _stored_profile(profiles.clean_city_profile(w.clean, w.city_sources), "clean_profile")
     profile_json.write_profile_reports(p, report_dir or workspace.new_run_dir(spark, "clean_profiles"))
     return profiles.report_columns(p)
 
@@ -551,6 +570,7 @@ QUERIES = {
     "profile_numeric_stats": profile_numeric_stats,
     "profile_string_samples": profile_string_samples,
     "profile_report": profile_report,
+    "profile_report_merged": profile_report_merged,
     "profile_raw_cities": profile_raw_cities,
     "profile_clean_cities": profile_clean_cities,
     "sink_profile_json": sink_profile_json,
@@ -625,6 +645,7 @@ REFERENCE_SQL = {
     "load_replace": rules.DIM_LISTING_SQL,
     "profile_raw_cities": profiles.PROFILE_RAW_CITIES_SQL,
     "profile_report": profiles.PROFILE_REPORT_SQL,
+    "profile_report_merged": profiles.PROFILE_REPORT_SQL,
     "profile_clean_cities": profiles.PROFILE_CLEAN_CITIES_SQL,
     "star_schema_append": pipeline.STAR_SCHEMA_APPEND_SQL,
     "booked_revenue_by_city_month": reports.BOOKED_REVENUE_BY_CITY_MONTH_SQL,

@@ -86,6 +86,12 @@ def city_kinds(listings: DataFrame, city_sources: DataFrame) -> DataFrame:
     return j.select("dataset", "column_name", column_kinds(j).alias("kind"))
 
 
+def raw_classes(listings: DataFrame) -> dict[str, str]:
+    """The class (int, double, string or other) of each raw listings column."""
+    types = _raw_types(listings)
+    return {c: types[c] for c in RAW_LISTING_COLUMNS}
+
+
 def _raw_types(listings: DataFrame) -> dict[str, str]:
     from lodgepole.operators.profiling import _type_class
 

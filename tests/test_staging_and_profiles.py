@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from lodgepole.operators import profiling
 from lodgepole.plans import pipeline, profiles
+from lodgepole.plans.profile_store import ProfileStore
 from lodgepole.plans.inputs import RentalInputs
 from lodgepole.schemas import CLEAN_LISTINGS_SCHEMA
 from lodgepole.sources import profile_json, staging
+from tests.conftest import rows_of
 
 
 def test_staging_round_trip_and_empty_city(spark, small_dir, scratch):
@@ -99,3 +101,28 @@ def test_hash_collisions_do_not_count_as_duplicates(spark):
     df = spark.createDataFrame([("d", 1, None), ("d", None, 1), ("d", 2, 2), ("d", 2, 2)], "dataset string, a int, b int")
     got = {r["dataset"]: r["duplicate_count"] for r in profiling.duplicate_counts(df, ["a", "b"]).collect()}
     assert got == {"d": 1}
+
+
+def test_stored_profiles_merge_to_the_profile_of_all_rows(spark, scratch):
+    columns = {"n": "int", "x": "double", "t": "string"}
+    ddl = "city string, line_no long, n long, x double, t string"
+    one = [("A", i, i % 3, i / 2, f"v{i % 7}") for i in range(20)] + [("A", 30, None, None, None)]
+    two = [("B", i, i % 3, i / 2, f"v{9 - i}") for i in range(10)]
+    newer = [("A", 5, 1, 0.5, "v1"), ("A", 2, 1, 0.5, "w")]
+    order = spark.createDataFrame([("A", 2), ("B", 1), ("C", 3)], "part string, place int")
+    store = ProfileStore(spark, scratch)
+
+    def merged():
+        return rows_of(store.profile("all", order, columns).drop("ordinal"))
+
+    def plain(rows):
+        df = spark.createDataFrame([("all", {"A": 2, "B": 1}[r[0]], *r[1:]) for r in rows], "dataset string, place int, " + ddl.removeprefix("city string, "))
+        wanted = profiling.dataset_columns_frame(spark, [("all", list(columns))])
+        return rows_of(profiling.profile(df, wanted, order=["place", "line_no"]).drop("ordinal"))
+
+    store.add(spark.createDataFrame(one, ddl), list(columns), ["A", "C"])
+    assert merged() == plain(one)
+    store.add(spark.createDataFrame(two, ddl), list(columns), ["B"])
+    assert merged() == plain(one + two)
+    store.add(spark.createDataFrame(newer, ddl), list(columns), ["A"])
+    assert merged() == plain(newer + two)
