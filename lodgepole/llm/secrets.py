@@ -8,6 +8,7 @@ blob. Only DataFrame functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from lodgepole.sources.workspace import path_exists
 
 LEDGER_SCHEMA = "blob binary, rule string, version int, spans array<struct<start:long,end:long>>"
 NO_ID = -(1 << 63)
+CHUNK_HITS = 256
 
 
 @dataclass(frozen=True)
@@ -42,12 +44,14 @@ RULES = (
 def find_spans(text: Column, rule: Rule) -> Column:
     """Leftmost non-overlapping matches as (start, end), in code points, end exclusive.
 
-    The texts between and within the matches alternate, so their lengths add up to the places.
+    The texts between and within the matches alternate, so their lengths add up to the places. They
+    are added up within chunks of matches first and then over the chunks, as a list that grows by
+    one match at a time would be copied for each of them.
     """
-    pattern = F.lit(rule.pattern)
-    gaps, hits = F.split(text, rule.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
+    gaps, hits = F.split(text, rule.pattern, -1), F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     parts = F.zip_with(gaps, hits, lambda gap, hit: F.struct(F.length(gap).cast("long").alias("gap"), hit.alias("hit")))
-    walk = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:long,end:long>>").alias("spans"))
+    none = F.array().cast("array<struct<start:long,end:long>>")
+    walk = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
 
     def step(seen: Column, part: Column) -> Column:
         start = seen.at + part.gap
@@ -56,7 +60,23 @@ def find_spans(text: Column, rule: Rule) -> Column:
         found = F.array(F.struct(start.alias("start"), end.alias("end")))
         return F.struct(end.alias("at"), F.when(F.length(value) >= rule.min_length, F.concat(seen.spans, found)).otherwise(seen.spans).alias("spans"))
 
-    return F.when(text.rlike(rule.pattern), F.aggregate(parts, walk, step, lambda seen: seen.spans)).otherwise(walk.spans)
+    def chunked(all_parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(all_parts), F.lit(CHUNK_HITS))
+        return F.transform(firsts, lambda first: F.aggregate(F.slice(all_parts, first, CHUNK_HITS), walk, step))
+
+    def moved(chunks: Column) -> Column:
+        zero = F.array(F.lit(0).cast("long"))
+        starts = F.aggregate(chunks, zero, lambda seen, chunk: F.concat(seen, F.array(F.element_at(seen, -1) + chunk.at)))
+        placed = F.zip_with(chunks, starts, lambda chunk, start: F.transform(
+            chunk.spans, lambda s: F.struct((s.start + start).alias("start"), (s.end + start).alias("end"))))
+        return F.flatten(F.slice(placed, 1, F.size(chunks)))
+
+    return F.when(text.rlike(rule.pattern), _once(_once(parts, chunked), moved)).otherwise(none)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def scan(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -79,7 +99,7 @@ def scan(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> D
         wanted = wanted.join(spark.read.schema(LEDGER_SCHEMA).parquet(ledger), ["blob", "rule", "version"], "left_anti")
     pending = materialise(wanted.groupBy("blob", "holder").agg(F.collect_set("rule").alias("rules")), "secrets-pending")
 
-    texts = blobs.drop("doc_id").join(pending.hint("shuffle_hash"), ["holder", "blob"])
+    texts = blobs.drop("doc_id").join(pending, ["holder", "blob"])
     results = F.array(*(
         F.when(F.array_contains("rules", r.name), F.struct(
             F.lit(r.name).alias("rule"), F.lit(r.version).alias("version"), find_spans(F.col("text"), r).alias("spans")))
