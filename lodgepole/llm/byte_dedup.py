@@ -12,7 +12,8 @@ sampled suffixes first:
    that has a copy: no other can begin a repeated string. They are named by triples that cover the
    whole string, sorted, and compared with their neighbours.
 
-Names are 64-bit hashes of the bytes. Tasks sort one range of names each, and a name that fills a
+Names are 64-bit hashes of the bytes; those of whole strings carry 32 bits more, so that different
+strings don't meet by chance in a very large corpus. Tasks sort one range of names each, and a name that fills a
 whole range has been reduced to one entry per block of texts before. Texts are stored in blocks,
 bucketed by block, so that answers return to them without another shuffle of the texts. Exact copies of
 a text are recognised by a digest, and only one of them is sorted.
@@ -68,10 +69,13 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def triple_names(text: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
-    """Name the `width` bytes from each of the sorted places by the names of three blocks of them."""
+def triple_names(text: np.ndarray, places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Name the `width` bytes from each of the sorted places by the names of three blocks of them.
+
+    Returns the names and 32 more bits that are mixed from the same blocks in another way.
+    """
     third = -(-width // 3)
-    out = np.empty(len(places), np.uint64)
+    out, more = np.empty(len(places), np.uint64), np.empty(len(places), np.uint32)
     powers = _powers(BASE, STEP + width + 1)
     inverse = _powers(pow(BASE, -1, 1 << 64), STEP + width + 1)
     for start in range(0, len(text), STEP):
@@ -81,12 +85,14 @@ def triple_names(text: np.ndarray, places: np.ndarray, width: int) -> np.ndarray
         piece = text[start : start + STEP + width]
         sums = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(BYTE_CODES[piece] * powers[: len(piece)], out=sums[1:])
-        name = np.zeros(high - low, np.uint64)
+        name, other = np.zeros(high - low, np.uint64), np.zeros(high - low, np.uint64)
         for offset in (0, (width - third) // 2, width - third):
             at = places[low:high] - start + offset
-            name = _mixed(name * np.uint64(3) + (sums[at + third] - sums[at]) * inverse[at])
-        out[low:high] = name
-    return out
+            block = (sums[at + third] - sums[at]) * inverse[at]
+            name = _mixed(name * np.uint64(3) + block)
+            other = _mixed(other * np.uint64(5) + (block ^ np.uint64(BASE)))
+        out[low:high], more[low:high] = name, other >> np.uint64(32)
+    return out, more
 
 
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -147,16 +153,17 @@ class Block:
 class Names:
     """The distinct names of a block in order, dealt out by ranges, and the answers that return."""
 
-    def __init__(self, names: np.ndarray, ranges: int):
-        self.names, self.inverse, self.counts = np.unique(names, return_inverse=True, return_counts=True)
+    def __init__(self, names: np.ndarray, ranges: int, more: np.ndarray | None = None):
+        self.names, first, self.inverse, self.counts = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+        self.more = None if more is None else more[first]
         edges = np.array([(k << 64) // ranges for k in range(ranges)], np.uint64)
         self.bounds = np.append(np.searchsorted(self.names, edges), len(self.names))
 
-    def parts(self) -> Iterator[tuple[int, bytes]]:
+    def parts(self) -> Iterator[tuple[int, bytes, bytes | None]]:
         """The names of each range. Their first bytes, which hardly differ, stand together to compress well."""
         for k in np.flatnonzero(np.diff(self.bounds)):
-            part = self.names[self.bounds[k] : self.bounds[k + 1]]
-            yield int(k), part.view(np.uint8).reshape(-1, 8).T.tobytes()
+            own = slice(self.bounds[k], self.bounds[k + 1])
+            yield int(k), self.names[own].view(np.uint8).reshape(-1, 8).T.tobytes(), None if self.more is None else self.more[own].tobytes()
 
     def repeated(self, answers: list) -> np.ndarray:
         """For every name given, whether it occurs again, here or in another block."""
@@ -175,6 +182,9 @@ def _compare_neighbours(rows: pa.Table) -> pa.Table:
     order = np.argsort(names)
     names = names[order]
     equal = names[1:] == names[:-1]
+    if rows.column("more").null_count == 0:
+        more = np.concatenate([np.frombuffer(raw.as_buffer(), np.uint32) for raw in rows.column("more")])[order]
+        equal &= more[1:] == more[:-1]
     marks = np.zeros(len(names), bool)
     marks[order[1:]] = equal
     marks[order[:-1]] |= equal
@@ -258,12 +268,13 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def samples(block: Block) -> tuple[np.ndarray, Names]:
         places = block.sampled()
-        return places, Names(triple_names(block.text, places, block.shared), ranges)
+        return places, Names(triple_names(block.text, places, block.shared)[0], ranges)
 
     def rest(block: Block, marks: list | None) -> tuple[np.ndarray, Names]:
         places, names = samples(block)
         begins = block.merged(places[names.repeated(marks or [])])
-        return begins, Names(triple_names(block.text, begins, length), ranges)
+        names, more = triple_names(block.text, begins, length)
+        return begins, Names(names, ranges, more)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -273,11 +284,12 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
                 parts = list(names.parts())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([batch.column("part")[k].as_py()] * len(parts), pa.int64()), pa.array([batch.column("block")[k].as_py()] * len(parts), pa.int32()),
-                     pa.array([p[0] for p in parts], pa.int32()), pa.array([p[1] for p in parts], pa.binary())], ["part", "block", "range", "names"])
+                     pa.array([p[0] for p in parts], pa.int32()), pa.array([p[1] for p in parts], pa.binary()), pa.array([p[2] for p in parts], pa.binary())],
+                    ["part", "block", "range", "names", "more"])
 
     def compared(rows: DataFrame, name: str) -> DataFrame:
         """Sort the names that `rows` deal out, and send the marks of repeated ones back to their part."""
-        marks = rows.mapInArrow(deal, "part long, block int, range int, names binary").groupBy("range").applyInArrow(
+        marks = rows.mapInArrow(deal, "part long, block int, range int, names binary, more binary").groupBy("range").applyInArrow(
             _compare_neighbours, "part long, block int, range int, marks binary").where("marks is not null")
         return materialise(marks.groupBy("part").agg(F.collect_list(F.struct("block", "range", "marks")).alias(name)), f"text-{name}")
 
