@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodgepole.operators import cleaning, enrichment, validation, warehouse
 from lodgepole.operators.loading import Warehouse
-from lodgepole.plans import audits, insights, pipeline, profile_store, profiles, reports, rules, snapshot_load
+from lodgepole.plans import audits, comparables, insights, night_prices, pipeline, profile_store, profiles, reports, rules, snapshot_load
 from lodgepole.plans.inputs import RentalInputs
 from lodgepole.schemas import RAW_LISTING_COLUMNS
 from lodgepole.sources import profile_json, snapshots, tables, workspace
@@ -461,6 +461,19 @@ def recover_missing_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.recover_missing_prices(w.listings, w.calendar)
 
 
+def operator_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.operator_groups(RentalInputs(spark, base_dir).listings)
+
+
+def comparable_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return comparables.comparable_prices(RentalInputs(spark, base_dir).clean)
+
+
+def estimate_night_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = RentalInputs(spark, base_dir)
+    return night_prices.estimate_night_prices(w.calendar, w.clean)
+
+
 def clean_all_cities(spark: SparkSession, base_dir: str, stage_dir: str | None = None) -> DataFrame:
     """Cleaning stage: staged cleaned listings per city, read back."""
     w = RentalInputs(spark, base_dir)
