@@ -8,21 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgepole.sources.workspace import new_run_dir
+from lodgepole.sources.workspace import materialise
 
-TEXT_SLICE_BYTES = 24 << 20
-
-
-def materialise(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` once to the shared folder and read it back.
+__all__ = ["crc_remainder", "materialise", "read_table", "text_slices", "utf8_column"]
 
-    The result no longer depends on the steps before it, so a lost executor costs at most a
-    re-read, and later steps may scan it several times.
-    """
-    spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+TEXT_SLICE_BYTES = 24 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

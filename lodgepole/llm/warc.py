@@ -26,6 +26,7 @@ from lodgepole.llm.common import materialise, text_slices, utf8_column
 
 ARCHIVE_BYTES = 1 << 30
 BLOCK_CAPTURES = 1000
+DIRECTORY = ".blocks.gz"  # ending of the file that lists an index file's blocks
 CAPTURE = "page_id long, url string, key string, file string, offset long, length long"
 PREFIX = "urn:page:"
 
@@ -92,7 +93,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_payload: int =
         .where("page_id < target").select("page_id", "digest", "target").distinct()
     )
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html"), F.sha1(html).alias("digest")).join(
-        materialise(revisits, "warc-revisits").hint("shuffle_hash"), ["page_id", "digest"], "left")
+        materialise(revisits, "warc-revisits"), ["page_id", "digest"], "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_folder(folder)
@@ -129,12 +130,12 @@ def _schema(ddl: str) -> pa.Schema:
 
 
 def write_index(captures: DataFrame, folder: str) -> DataFrame:
-    """Write the captures as sorted, compressed blocks; return the block directory.
+    """Write the captures as sorted, compressed blocks; return the first key of every index file.
 
-    The directory has one row per index file: its name and the first key of each of its blocks
-    with their byte ranges. Captures with equal keys are ordered by page_id and may span files.
+    Beside each index file lies its block directory: the first key of each of its blocks with their
+    byte ranges. Captures with equal keys are ordered by page_id and may span files.
     """
-    schema = "first string, first_id long, file string, blocks string"
+    schema = "first string, first_id long, file string"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_folder(folder)
@@ -160,8 +161,10 @@ def write_index(captures: DataFrame, folder: str) -> DataFrame:
             flush()
         if out is not None:
             out.close()
+            with store.open_output_stream(f"{path}/{name}{DIRECTORY}", compression=None) as listed:
+                listed.write(gzip.compress(json.dumps(blocks).encode(), 6, mtime=0))
             (first, first_id), *_ = blocks[0]
-            yield pa.RecordBatch.from_pylist([{"first": first, "first_id": first_id, "file": name, "blocks": json.dumps(blocks)}], _schema(schema))
+            yield pa.RecordBatch.from_pylist([{"first": first, "first_id": first_id, "file": name}], _schema(schema))
 
     keyed = captures.select("key", F.coalesce("page_id", F.lit(-(1 << 63))).alias("id"), "file", "offset", "length")
     return materialise(keyed.repartitionByRange("key", "id").sortWithinPartitions("key", "id", "file", "offset").mapInArrow(write, schema), "warc-directory")
@@ -177,7 +180,7 @@ def find_captures(wanted: DataFrame, directory: DataFrame, folder: str) -> DataF
     files = sorted(((r.first, r.first_id), r.file) for r in directory.select("first", "first_id", "file").collect())
     tops = wanted.sparkSession.sparkContext.broadcast(files)
 
-    # Each index file's directory travels to the lookups that fall between its first key and the next.
+    # A lookup belongs to the index file whose first key is the last one not above its own.
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts = [key for key, _ in tops.value]
         for batch in batches:
@@ -191,9 +194,10 @@ def find_captures(wanted: DataFrame, directory: DataFrame, folder: str) -> DataF
         opened, blocks, starts, loaded, rows = None, [], [], None, []
         for batch in batches:
             out = []
-            for page_id, key, name, listed in zip(*(batch.column(c).to_pylist() for c in ("page_id", "key", "index_file", "blocks")), strict=True):
+            for page_id, key, name in zip(*(batch.column(c).to_pylist() for c in ("page_id", "key", "index_file")), strict=True):
                 if name != opened:
-                    opened, loaded, blocks = name, None, json.loads(listed)
+                    with store.open_input_file(f"{path}/{name}{DIRECTORY}") as listed:
+                        opened, loaded, blocks = name, None, json.loads(gzip.decompress(listed.read()))
                     starts = [tuple(b[0]) for b in blocks]
                 probe = (key, page_id if page_id is not None else -(1 << 63))
                 at = max(0, bisect_right(starts, probe) - 1)
@@ -217,12 +221,10 @@ def find_captures(wanted: DataFrame, directory: DataFrame, folder: str) -> DataF
 
     if not files:
         return wanted.sparkSession.createDataFrame([], "page_id long, file string, offset long, length long")
-    keys = wanted.select(F.col("page_id").cast("long"), F.col("url").cast("string")).distinct().mapInArrow(place, "page_id long, key string, index_file string")
-    listed = directory.select(F.col("file").alias("index_file"), "blocks")
-    return (
-        keys.join(listed, "index_file").sortWithinPartitions("index_file", "key", "page_id")
-        .mapInArrow(search, "page_id long, file string, offset long, length long")
-    )
+    placed = wanted.select(F.col("page_id").cast("long"), F.col("url").cast("string")).mapInArrow(place, "page_id long, key string, index_file string")
+    # Repeats go after URLs are brought to one form. Ranges of keys split a file that most lookups fall into.
+    keys = placed.distinct().repartitionByRange("index_file", "key", "page_id").sortWithinPartitions("index_file", "key", "page_id")
+    return keys.mapInArrow(search, "page_id long, file string, offset long, length long")
 
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
