@@ -20,6 +20,7 @@ from lodgepole.llm.common import materialise
 
 BLOCK_ROWS = 4096
 QUERY_ROWS = 1024
+MEETING_BLOCKS = (16, 64)  # index blocks and query blocks that one group of a search holds
 RESCORE_SHARE = 0.05  # proof is complete enough once so few of a block's vectors are possible
 
 
@@ -118,17 +119,24 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     vectors count as filled up with zeros. Repeated rows of a vector each count as a candidate;
     repeated queries give one list. Empty tables give an empty result.
 
-    Queries meet the index block by block, so neither side is ever held as a whole.
+    Both sides are dealt to a grid: a row of it holds some index blocks, a column some query blocks.
+    So a block is copied once per column or row, not once per block of the other side, and neither
+    side is ever held as a whole.
     """
     usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
     index = build_index(vectors.where(usable))
     asked = _blocks(queries.where(usable).dropDuplicates(["vec_id"]).coalesce(8), QUERY_ROWS, "top-k-queries")
-    asked = materialise(asked.select("ids", "width", "numbers", F.monotonically_increasing_id().alias("block")), "top-k-query-blocks")
-    blocks = [row.block for row in asked.select("block").collect()]  # one number per QUERY_ROWS queries
-    if not blocks:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    pairs = index.repartition(max(1, index.rdd.getNumPartitions())).withColumn("block", F.explode(F.lit(blocks).cast("array<bigint>"))).join(
-        asked.select("block", F.col("ids").alias("query_ids"), F.col("width").alias("query_width"), F.col("numbers").alias("query_numbers")), "block")
+    count, parts = index.count(), int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = max(1, count // MEETING_BLOCKS[0], min(count, parts))
+    columns = max(1, asked.count() // MEETING_BLOCKS[1])
+
+    def dealt(blocks: DataFrame, own: str, own_size: int, other: str, other_size: int) -> DataFrame:
+        """Each block in a place of its own side, copied to every place of the other."""
+        return blocks.withColumn(own, F.pmod(F.xxhash64("ids"), F.lit(own_size))).withColumn(other, F.explode(F.lit(list(range(other_size))).cast("array<bigint>")))
+
+    met = dealt(asked, "column", columns, "row", rows).select(
+        "row", "column", F.col("ids").alias("query_ids"), F.col("width").alias("query_width"), F.col("numbers").alias("query_numbers"))
+    pairs = dealt(index.repartition(rows), "row", rows, "column", columns).join(met, ["row", "column"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
