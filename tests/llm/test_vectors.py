@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lodgepole.llm import queries, vector_codes, whitening
+from lodgepole.llm import queries, top_k, vector_codes, whitening
 
 
 def plain_codes(vectors, parts, entries, rounds):
@@ -98,3 +98,13 @@ def test_embedding_queries_on_whole_table(spark, small_dir):
     assert [r.label_error for r in got] == [total[r.label] for r in rows]
     white = queries.whitened_embeddings(spark, small_dir)
     assert white.count() == 4 * len(rows) and white.agg(F.max("identity_error")).first()[0] < 1e-4
+
+
+def test_search_sends_no_copies_through_the_driver(spark):
+    vectors = spark.createDataFrame([(i, [i % 7, 3 - i % 5]) for i in range(60)], "vec_id long, vector array<long>")
+    found = top_k.top_k(vectors, vectors.where("vec_id % 20 = 0"), k=3)
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+    numbers = {r.vec_id: np.array(r.vector) for r in vectors.collect()}
+    for q in (0, 20, 40):
+        best = sorted((-int(numbers[q] @ v), i) for i, v in numbers.items() if i != q)[:3]
+        assert [(-r.score, r.vec_id) for r in found.where(F.col("query_id") == q).orderBy("rank").collect()] == best
