@@ -139,3 +139,11 @@ def test_bucketed_tables_append_without_shuffling_stored_rows(spark, scratch):
             assert [r.listing_id for r in rows.collect()] == [9]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_stored_keys_are_not_sent_through_the_driver(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.replace("fact_availability", fact(spark, [1, 1, None, 5]))
+    rows = wh.new_key_rows("fact_availability", fact(spark, [1, 9, None], "B"))
+    assert "BroadcastExchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.listing_id for r in rows.collect()), key=str) == [9, None]
