@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgepole.functions.parsing import parse_date, parse_flag, parse_price
+from lodgepole.operators.joins import deal
 from lodgepole.operators.normalisation import resolve_neighbourhood
 
 
@@ -45,7 +46,7 @@ def calendar_key_duplicates(calendar: DataFrame) -> DataFrame:
     )
     # Both steps of the distinct count group within the partitions of this one shuffle.
     return (
-        typed.repartition("listing_id", "date").groupBy("listing_id", "date")
+        deal(typed, calendar.count(), "listing_id", "date").groupBy("listing_id", "date")
         .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("city").alias("cities"))
         .where(F.col("row_count") > 1)
     )
