@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from lodgepole.operators import joins
-from lodgepole.plans import audits
+from lodgepole.plans import audits, insights
 from lodgepole.plans.inputs import RentalInputs
 
 
@@ -11,3 +11,9 @@ def test_duplicate_nights_are_dealt_by_rows(spark, small_dir, monkeypatch):
     monkeypatch.setattr(joins, "TASK_ROWS", 1000)
     calendar = RentalInputs(spark, small_dir).calendar
     assert audits.calendar_key_duplicates(calendar).rdd.getNumPartitions() == -(-calendar.count() // 1000)
+
+
+def test_free_nights_are_dealt_by_rows(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 1000)
+    calendar = RentalInputs(spark, small_dir).calendar
+    assert insights.free_night_runs(calendar).rdd.getNumPartitions() == -(-calendar.count() // 1000)
