@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from lodgepole.operators import joins
-from lodgepole.plans import audits, insights
+from lodgepole.plans import audits, catalog, insights
 from lodgepole.plans.inputs import RentalInputs
 
 
@@ -17,3 +17,18 @@ def test_free_nights_are_dealt_by_rows(spark, small_dir, monkeypatch):
     monkeypatch.setattr(joins, "TASK_ROWS", 1000)
     calendar = RentalInputs(spark, small_dir).calendar
     assert insights.free_night_runs(calendar).rdd.getNumPartitions() == -(-calendar.count() // 1000)
+
+
+def test_keyed_append_has_more_buckets_for_more_rows(spark, small_dir, monkeypatch):
+    made = []
+
+    class Recorded(catalog.Warehouse):
+        def __init__(self, *args, **options):
+            super().__init__(*args, **options)
+            made.append(self.buckets)
+
+    rows = RentalInputs(spark, small_dir).calendar.count()
+    monkeypatch.setattr(catalog, "Warehouse", Recorded)
+    monkeypatch.setattr(catalog, "BUCKET_ROWS", rows // 20)
+    catalog.load_append_new_keys(spark, small_dir)
+    assert made == [rows // (rows // 20)] and made[0] > 16
