@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgepole.functions.parsing import parse_date, parse_price
+from lodgepole.operators.joins import deal
 from lodgepole.sources.workspace import materialise
 
 GROUPS = 5  # groups of listings; each is priced by what the others teach
@@ -38,11 +39,21 @@ def _weighted(traits: list[Column]) -> Column:
     return F.coalesce(sum((F.get("pull", F.lit(k)) * t for k, t in enumerate(traits)), F.lit(0.0)) / UNIT, F.lit(0.0))
 
 
-def _nights(calendar: DataFrame) -> DataFrame:
-    """One row per city, listing and date with the mean of its prices above zero and that mean's logarithm."""
+def _nights(calendar: DataFrame, asked: DataFrame) -> DataFrame:
+    """One row per city, listing and date, with the mean of its prices above zero and that mean's logarithm.
+
+    Each row also has its listing's totals over priced nights (n, log_sum and the sums of the traits)
+    and its own asked price. All of this is found where the listing's nights meet, so that later
+    steps need no shuffle of the nights. Repeated rows are reduced to one per night before that.
+    """
+    rows, listing = calendar.count(), ["city", "listing_id"]
     typed = calendar.select("city", "listing_id", parse_date("date").alias("date"), parse_price("price").alias("price")).where("date is not null")
-    nights = typed.groupBy("city", "listing_id", "date").agg(F.avg(F.when(F.col("price") > 0, F.col("price"))).alias("known_price"))
-    return nights.withColumn("log", F.rint(F.ln("known_price") * UNIT).cast("long"))
+    nights = deal(typed, rows, *listing, "date").groupBy(*listing, "date").agg(F.avg(F.when(F.col("price") > 0, F.col("price"))).alias("known_price"))
+    nights = deal(nights, rows, *listing).withColumn("log", F.rint(F.ln("known_price") * UNIT).cast("long"))
+    whole = Window.partitionBy(*listing)
+    traits = {f"sum{k}": F.sum(F.when(F.col("log").isNotNull(), t)).over(whole) for k, t in enumerate(_traits(F.col("date")))}
+    totals = {"n": F.count("log").over(whole), "log_sum": F.sum("log").over(whole)}
+    return nights.select("*", *(total.alias(name) for name, total in (totals | traits).items())).join(deal(asked, rows, *listing), listing, "left")
 
 
 def _products(nights: DataFrame) -> DataFrame:
@@ -98,27 +109,23 @@ def estimate_night_prices(calendar: DataFrame, clean: DataFrame) -> DataFrame:
     the cleaned listings `clean`, else from the other nights of its city, else from all others. The
     estimate is null only where none of these exists.
     """
-    nights = materialise(_nights(calendar), "night-prices")
-    names = [f"t{k}" for k in range(TRAITS)]
-    listing = ["city", "listing_id"]
-    priced = nights.where("log is not null").select(*listing, "log", *(t.alias(n) for n, t in zip(names, _traits(F.col("date")), strict=True)))
-    totals = materialise(
-        priced.groupBy(*listing).agg(F.count(F.lit(1)).alias("n"), F.sum("log").alias("log_sum"), F.array(*(F.sum(n) for n in names)).alias("trait_sums")), "night-levels")
+    asked = clean.groupBy("city", F.col("id").alias("listing_id")).agg(F.ln(F.max_by("price", F.struct("line_no", "price"))).alias("asked"))
     part = F.pmod(F.xxhash64("listing_id"), F.lit(GROUPS)).cast("int").alias("part")
-    centred = priced.join(totals, listing).select(
-        "city", part, ((F.col("log") - F.col("log_sum") / F.col("n")) / UNIT).alias("log"),
-        *(((F.col(n) - F.get("trait_sums", F.lit(k)) / F.col("n")) / UNIT).alias(n) for k, n in enumerate(names)))
+    nights = materialise(_nights(calendar, asked), "night-prices").withColumn("part", part)
+    priced = nights.where("log is not null")
+    placed = "city is not null and listing_id is not null"
+    centred = priced.where(placed).select(
+        "city", "part", ((F.col("log") - F.col("log_sum") / F.col("n")) / UNIT).alias("log"),
+        *(((t - F.col(f"sum{k}") / F.col("n")) / UNIT).alias(f"t{k}") for k, t in enumerate(_traits(F.col("date")))))
     pull = _pull(materialise(_products(centred), "night-products"))
 
-    by_city = totals.groupBy("city").agg(F.sum("n").alias("city_n"), F.sum("log_sum").alias("city_sum"))
+    by_city = materialise(priced.groupBy("city").agg(F.count("log").alias("city_n"), F.sum("log").alias("city_sum")), "night-levels")
     overall = by_city.agg(F.sum("city_n").alias("all_n"), F.sum("city_sum").alias("all_sum"))
-    asked = clean.groupBy("city", F.col("id").alias("listing_id")).agg(F.ln(F.max_by("price", F.struct("line_no", "price"))).alias("asked"))
-    levels = (
-        nights.select(*listing).distinct().withColumn("part", part)
-        .join(totals, listing, "left").join(asked, listing, "left").join(by_city, "city", "left").join(pull, ["city", "part"], "left").crossJoin(F.broadcast(overall))
-        .withColumn("pull_sum", _weighted([F.get("trait_sums", F.lit(k)) for k in range(TRAITS)]))
+    # What is known of a city is a few numbers.
+    rows = (
+        nights.where(placed).join(F.broadcast(by_city), "city", "left").join(F.broadcast(pull), ["city", "part"], "left").crossJoin(F.broadcast(overall))
+        .withColumn("pull_sum", _weighted([F.col(f"sum{k}") for k in range(TRAITS)])).withColumn("own_pull", _weighted(_traits(F.col("date"))))
     )
-    rows = nights.join(levels, listing).withColumn("own_pull", _weighted(_traits(F.col("date"))))
     is_priced = F.col("log").isNotNull().cast("long")
 
     def others(total: str, count: str) -> Column:
@@ -128,4 +135,4 @@ def estimate_night_prices(calendar: DataFrame, clean: DataFrame) -> DataFrame:
 
     usual_pull = (F.col("pull_sum") - F.col("own_pull") * is_priced) / F.nullif(F.col("n") - is_priced, F.lit(0))
     level = F.coalesce(others("log_sum", "n") - usual_pull, "asked", others("city_sum", "city_n"), others("all_sum", "all_n"))
-    return rows.select(*listing, "date", "known_price", F.exp(level + F.col("own_pull")).alias("estimated_price"))
+    return rows.select("city", "listing_id", "date", "known_price", F.exp(level + F.col("own_pull")).alias("estimated_price"))

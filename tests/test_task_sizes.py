@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from lodgepole.operators import joins
-from lodgepole.plans import audits, catalog, insights
+from lodgepole.plans import audits, catalog, insights, night_prices
 from lodgepole.plans.inputs import RentalInputs
 
 
@@ -32,3 +34,9 @@ def test_keyed_append_has_more_buckets_for_more_rows(spark, small_dir, monkeypat
     monkeypatch.setattr(catalog, "BUCKET_ROWS", rows // 20)
     catalog.load_append_new_keys(spark, small_dir)
     assert made == [rows // (rows // 20)] and made[0] > 16
+
+
+def test_estimates_do_not_shuffle_priced_nights_again(spark, small_dir):
+    w = RentalInputs(spark, small_dir)
+    plan = night_prices.estimate_night_prices(w.calendar, w.clean)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*listing_id", plan)
