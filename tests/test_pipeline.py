@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodgepole.operators.loading import Warehouse
 from lodgepole.plans import pipeline
@@ -82,7 +83,6 @@ def test_reload_adds_only_null_keys(spark, loaded, tmp_path_factory):
 
 
 def test_bad_layout_fails_before_any_write(spark, small_dir, scratch):
-    from pyspark.sql import functions as F
 
     from lodgepole.operators.validation import MissingColumnsError
 
@@ -111,6 +111,23 @@ def test_only_nights_of_shared_listings_decide_ownership(spark):
         shared.unpersist()
 
 
+def test_the_batch_is_not_shuffled_to_find_shared_keys(spark):
+    batch = spark.createDataFrame([(1, "d1", 1), (1, "d1", 2), (2, "d1", 2)], "listing_id long, date string, run_order int")
+    _, shared = pipeline.owned_rows(batch, ["listing_id", "date"])
+    try:
+        assert "SortMergeJoin" not in shared._jdf.queryExecution().executedPlan().toString()
+    finally:
+        shared.unpersist()
+
+
+def test_text_of_other_cities_is_not_parsed(spark, small_dir):
+    w = RentalInputs(spark, small_dir)
+    (city,) = [r.city for r in w.city_sources.where("run_order = 2").collect()]
+    fails = F.when(F.col("city") != city, F.raise_error(F.lit("parsed"))).otherwise(F.col("price"))
+    nights = pipeline.city_batches(_inputs(w, calendar=w.calendar.withColumn("price", fails)), True, [2])["fact_availability"].collect()
+    assert nights and {r.load_city for r in nights} == {city}
+
+
 def _inputs(w, **tables):
     """The inputs with some of their tables exchanged."""
     for name, df in tables.items():
