@@ -147,3 +147,17 @@ def test_stored_keys_are_not_sent_through_the_driver(spark, scratch):
     rows = wh.new_key_rows("fact_availability", fact(spark, [1, 9, None], "B"))
     assert "BroadcastExchange" not in rows._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.listing_id for r in rows.collect()), key=str) == [9, None]
+
+
+def test_append_compares_only_stored_nights_of_the_same_listings(spark, scratch, monkeypatch):
+    wh, compared = Warehouse(spark, scratch), []
+    wh.replace("fact_availability", fact(spark, [1, 1, 2, 3, None]))
+    new_key_rows = wh.new_key_rows
+
+    def spy(*args, stored=None, **kwargs):
+        compared.append((wh.stored("fact_availability") if stored is None else stored).count())
+        return new_key_rows(*args, stored=stored, **kwargs)
+
+    monkeypatch.setattr(wh, "new_key_rows", spy)
+    assert wh.append_new_keys("fact_availability", fact(spark, [1, 9, None], "B")) == 2
+    assert compared == [2]
